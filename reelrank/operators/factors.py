@@ -116,3 +116,66 @@ def recommendation_coverage(top: DataFrame, movie_factors: DataFrame, movies: Da
     return counts.select(
         F.col("users").cast("bigint"), F.col("recommended").cast("bigint"), F.col("candidates").cast("bigint"),
         F.try_divide(F.col("recommended").cast("double"), F.col("candidates")).alias("coverage"))
+
+
+# Reference SQL (DuckDB) over views named like the input tables.
+from reelrank.sources.text_drops import LOAD_MOVIES_SQL  # noqa: E402
+
+PREDICT_RATINGS_SQL = """
+SELECT p.uid, p.mid, list_dot_product(u.features, m.features) AS prediction
+FROM (SELECT DISTINCT uid, mid FROM ratings) p
+JOIN user_factors u ON u.id = p.uid JOIN movie_factors m ON m.id = p.mid
+"""
+
+PREDICTION_ERRORS_SQL = """
+SELECT r.uid, r.mid, r.score, list_dot_product(u.features, m.features) AS prediction,
+       r.score - list_dot_product(u.features, m.features) AS err
+FROM ratings r JOIN user_factors u ON u.id = r.uid JOIN movie_factors m ON m.id = r.mid
+WHERE r.score IS NOT NULL
+"""
+
+RMSE_OF_FACTORS_SQL = f"SELECT sqrt(avg(err * err)) AS rmse, count(*) AS n FROM ({PREDICTION_ERRORS_SQL})"
+
+_CANDIDATES_SQL = f"SELECT * FROM movie_factors WHERE id IN (SELECT mid FROM ({LOAD_MOVIES_SQL}))"
+_USERS_SQL = "SELECT * FROM user_factors WHERE id IN (SELECT uid FROM ratings)"
+
+USER_TOP_RECS_SQL = f"""
+SELECT uid, rid, r, rank FROM (
+  SELECT u.id AS uid, m.id AS rid, list_dot_product(u.features, m.features) AS r,
+         CAST(row_number() OVER (PARTITION BY u.id ORDER BY list_dot_product(u.features, m.features) DESC, m.id) AS INT) AS rank
+  FROM ({_USERS_SQL}) u, ({_CANDIDATES_SQL}) m) WHERE rank <= 20
+"""
+
+USER_TOP_RECS_UNSEEN_SQL = f"""
+SELECT uid, rid, r, rank FROM (
+  SELECT u.id AS uid, m.id AS rid, list_dot_product(u.features, m.features) AS r,
+         CAST(row_number() OVER (PARTITION BY u.id ORDER BY list_dot_product(u.features, m.features) DESC, m.id) AS INT) AS rank
+  FROM ({_USERS_SQL}) u, ({_CANDIDATES_SQL}) m
+  WHERE NOT EXISTS (SELECT 1 FROM ratings s WHERE s.uid = u.id AND s.mid = m.id)) WHERE rank <= 20
+"""
+
+USER_RECS_LISTS_SQL = f"""
+SELECT uid, list({{'rid': rid, 'r': r}} ORDER BY rank) AS recs FROM ({USER_TOP_RECS_SQL}) GROUP BY uid
+"""
+
+ITEM_SIMILARITY_SQL = """
+SELECT a.id AS mid, b.id AS rid,
+       list_dot_product(a.features, b.features)
+         / (sqrt(list_dot_product(a.features, a.features)) * sqrt(list_dot_product(b.features, b.features))) AS sim
+FROM movie_factors a, movie_factors b
+WHERE a.id <> b.id AND list_dot_product(a.features, a.features) > 0 AND list_dot_product(b.features, b.features) > 0
+  AND list_dot_product(a.features, b.features)
+        / (sqrt(list_dot_product(a.features, a.features)) * sqrt(list_dot_product(b.features, b.features))) > 0.6
+"""
+
+MOVIE_NEIGHBOUR_LISTS_SQL = f"""
+SELECT mid, list({{'rid': rid, 'r': sim}} ORDER BY sim DESC, rid) AS recs FROM ({ITEM_SIMILARITY_SQL}) GROUP BY mid
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+SELECT (SELECT count(DISTINCT uid) FROM ({USER_TOP_RECS_SQL})) AS users,
+       (SELECT count(DISTINCT rid) FROM ({USER_TOP_RECS_SQL})) AS recommended,
+       (SELECT count(*) FROM ({_CANDIDATES_SQL})) AS candidates,
+       (SELECT count(DISTINCT rid) FROM ({USER_TOP_RECS_SQL}))::DOUBLE
+         / nullif((SELECT count(*) FROM ({_CANDIDATES_SQL})), 0) AS coverage
+"""

@@ -102,3 +102,54 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
         F.avg("score").alias("avg_score"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"))
+
+
+# Reference SQL (DuckDB) over a ``ratings`` view.
+from reelrank.sources.text_drops import LOAD_RATINGS_SQL  # noqa: E402
+
+TRAINING_TRIPLES_SQL = "SELECT uid, mid, score FROM ratings WHERE score IS NOT NULL"
+
+DISTINCT_USERS_SQL = "SELECT DISTINCT uid FROM ratings"
+
+LATEST_RATINGS_SQL = """
+SELECT uid, mid, score, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid, mid ORDER BY timestamp DESC NULLS LAST,
+                                 score DESC NULLS LAST) AS rn FROM ratings) WHERE rn = 1
+"""
+
+MERGE_RATING_DROP_SQL = f"""
+SELECT uid, mid, score, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid, mid ORDER BY timestamp DESC NULLS LAST, src DESC,
+                                 score DESC NULLS LAST) AS rn
+  FROM (SELECT *, 0 AS src FROM ratings UNION ALL SELECT *, 1 AS src FROM ({LOAD_RATINGS_SQL})))
+WHERE rn = 1
+"""
+
+VALIDATE_RATINGS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN score IS NULL THEN 'null_score' WHEN timestamp IS NULL THEN 'null_timestamp'
+                 WHEN score < 0.5 OR score > 5.0 OR floor(score * 2) <> score * 2 THEN 'score_range' END AS reason
+  FROM ratings)
+SELECT uid, mid, score, timestamp, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT uid, mid, score, timestamp, 'duplicate' FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid, mid, score, timestamp) AS rn FROM r WHERE reason IS NULL)
+WHERE rn > 1
+"""
+
+REPEATED_RATING_PAIRS_SQL = f"""
+SELECT p.uid, p.mid, p.rows, p.scores, l.score AS latest_score
+FROM (SELECT uid, mid, count(*) AS rows, count(DISTINCT score) AS scores FROM ratings GROUP BY uid, mid
+      HAVING count(*) >= 2) p
+JOIN ({LATEST_RATINGS_SQL}) l USING (uid, mid)
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT mid, score, count(*) AS count FROM ratings WHERE score IS NOT NULL GROUP BY mid, score
+"""
+
+USER_RATING_PROFILE_SQL = """
+SELECT uid, count(*) AS ratings, count(DISTINCT mid) AS movies, avg(score) AS avg_score,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM ratings GROUP BY uid
+"""

@@ -138,3 +138,119 @@ def backfill_recs(ratings: DataFrame, edges: DataFrame) -> DataFrame:
     candidates = top_unseen_similar(newest, edges, seen)
     scored = score_candidates(candidate_evidence(candidates, history, edges))
     return recs_for_users(ratings, scored)
+
+
+# Reference SQL (DuckDB) over views named like the input tables.
+from reelrank.operators.factors import ITEM_SIMILARITY_SQL  # noqa: E402
+from reelrank.sources.history import IMPORT_RECENT_RATINGS_SQL  # noqa: E402
+from reelrank.sources.logs import RATING_EVENTS_SQL  # noqa: E402
+
+RECENT_RATINGS_SQL = """
+SELECT uid, mid, score, age FROM (
+  SELECT uid, mid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC NULLS LAST, mid DESC,
+                                                   score DESC NULLS LAST) AS INT) AS age
+  FROM ratings) WHERE age <= 21
+"""
+
+HISTORY_EXPORT_SQL = """
+SELECT 'uid:' || uid AS key, list(mid || ':' || CAST(score AS VARCHAR) ORDER BY age) AS entries FROM (
+  SELECT uid, mid, score, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC NULLS LAST, mid DESC,
+                                             score DESC) AS age
+  FROM ratings WHERE score IS NOT NULL) WHERE age <= 21 GROUP BY uid
+"""
+
+_EDGES_SQL = f"edges AS ({ITEM_SIMILARITY_SQL})"
+_EVENTS_SQL = f"events AS ({RATING_EVENTS_SQL})"
+_HISTORY_SQL = f"""
+history AS (SELECT * FROM (
+  SELECT uid, mid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY src, t DESC, mid DESC, score DESC,
+                                                   cached_age) AS INT) AS age
+  FROM (SELECT uid, mid, score, 0 AS src, timestamp AS t, 0 AS cached_age FROM events
+        UNION ALL
+        SELECT uid, mid, score, 1, NULL, age FROM ({IMPORT_RECENT_RATINGS_SQL}))) WHERE age <= 21)
+"""
+_CANDIDATES_SQL = """
+newest AS (
+  SELECT uid, mid FROM (SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, mid DESC,
+                                                              score DESC) AS rn FROM events) WHERE rn = 1),
+seen AS (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM events),
+candidates AS (
+  SELECT uid, rid, sim, rank FROM (
+    SELECT n.uid, e.rid, e.sim, CAST(row_number() OVER (PARTITION BY n.uid ORDER BY e.sim DESC, e.rid) AS INT) AS rank
+    FROM newest n JOIN edges e ON e.mid = n.mid
+    WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.uid = n.uid AND s.mid = e.rid)) WHERE rank <= 20)
+"""
+_EVIDENCE_SQL = """
+evidence AS (
+  SELECT c.uid, c.rid, h.age, h.mid, e.sim, h.score
+  FROM candidates c JOIN history h ON h.uid = c.uid JOIN edges e ON e.mid = c.rid AND e.rid = h.mid
+  WHERE e.sim > 0.6)
+"""
+_SCORED_SQL = """
+scored AS (
+  SELECT uid, rid, avg(sim * score) + log2(greatest(count(*) FILTER (WHERE score > 3), 1))
+                                    - log2(greatest(count(*) FILTER (WHERE NOT (score > 3)), 1)) AS r
+  FROM evidence GROUP BY uid, rid)
+"""
+
+EVENT_NEIGHBOURS_SQL = f"""
+WITH {_EDGES_SQL}, {_EVENTS_SQL}
+SELECT v.partition, v."offset", v.uid, e.rid, e.sim FROM events v JOIN edges e ON e.mid = v.mid
+"""
+
+TOP_UNSEEN_SIMILAR_SQL = f"WITH {_EDGES_SQL}, {_EVENTS_SQL}, {_CANDIDATES_SQL} SELECT * FROM candidates"
+
+CANDIDATE_EVIDENCE_SQL = f"""
+WITH {_EDGES_SQL}, {_EVENTS_SQL}, {_HISTORY_SQL}, {_CANDIDATES_SQL}, {_EVIDENCE_SQL}
+SELECT * FROM evidence
+"""
+
+SCORE_CANDIDATES_SQL = f"""
+WITH {_EDGES_SQL}, {_EVENTS_SQL}, {_HISTORY_SQL}, {_CANDIDATES_SQL}, {_EVIDENCE_SQL}, {_SCORED_SQL}
+SELECT * FROM scored
+"""
+
+REALTIME_RECS_SQL = f"""
+WITH {_EDGES_SQL}, {_EVENTS_SQL}, {_HISTORY_SQL}, {_CANDIDATES_SQL}, {_EVIDENCE_SQL}, {_SCORED_SQL}
+SELECT u.uid, coalesce(l.recs, []) AS recs
+FROM (SELECT DISTINCT uid FROM events) u
+LEFT JOIN (SELECT uid, list({{'rid': rid, 'r': r}} ORDER BY r DESC, rid) AS recs FROM scored GROUP BY uid) l USING (uid)
+"""
+
+FORMAT_STREAM_RECS_SQL = f"""
+WITH {_EDGES_SQL}, {_EVENTS_SQL}, {_HISTORY_SQL}, {_CANDIDATES_SQL}, {_EVIDENCE_SQL}, {_SCORED_SQL}
+SELECT u.uid, coalesce(l.recs, '') AS recs
+FROM (SELECT DISTINCT uid FROM events) u
+LEFT JOIN (SELECT uid, string_agg(rid || ':' || printf('%.6f', round(r, 6) + 0.0), '|' ORDER BY r DESC, rid) AS recs
+           FROM scored GROUP BY uid) l USING (uid)
+"""
+
+UPDATE_USER_HISTORY_SQL = f"""
+WITH {_EVENTS_SQL}, {_HISTORY_SQL} SELECT uid, mid, score, age FROM history WHERE age <= 21
+"""
+
+SEEN_MOVIES_STATE_SQL = f"""
+WITH {_EVENTS_SQL} SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM events
+"""
+
+BACKFILL_STREAM_RECS_SQL = f"""
+WITH {_EDGES_SQL},
+newest AS (
+  SELECT uid, mid FROM (SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC NULLS LAST,
+                                                              mid DESC, score DESC NULLS LAST) AS rn FROM ratings)
+  WHERE rn = 1),
+seen AS (SELECT DISTINCT uid, mid FROM ratings),
+history AS (
+  SELECT * FROM (SELECT uid, mid, score, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC NULLS LAST,
+                                                               mid DESC, score DESC) AS age
+                 FROM ratings WHERE score IS NOT NULL) WHERE age <= 21),
+candidates AS (
+  SELECT uid, rid, sim FROM (
+    SELECT n.uid, e.rid, e.sim, row_number() OVER (PARTITION BY n.uid ORDER BY e.sim DESC, e.rid) AS rank
+    FROM newest n JOIN edges e ON e.mid = n.mid
+    WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.uid = n.uid AND s.mid = e.rid)) WHERE rank <= 20),
+{_EVIDENCE_SQL}, {_SCORED_SQL}
+SELECT u.uid, coalesce(l.recs, []) AS recs
+FROM (SELECT DISTINCT uid FROM ratings) u
+LEFT JOIN (SELECT uid, list({{'rid': rid, 'r': r}} ORDER BY r DESC, rid) AS recs FROM scored GROUP BY uid) l USING (uid)
+"""

@@ -95,3 +95,21 @@ def als_tuning_job(spark: SparkSession, ratings: DataFrame, store: str) -> DataF
     grid = als.als_grid_search(training_triples(ratings))
     overwrite_parquet(grid.coalesce(1), f"{store}/als_grid")
     return als.best_params(spark.read.parquet(f"{store}/als_grid"))
+
+
+# Reference SQL (DuckDB) of the job manifests, over views named like the drops.
+from reelrank.sources.text_drops import (  # noqa: E402
+    LOAD_MOVIES_SQL, LOAD_RATINGS_SQL, LOAD_TAGS_SQL, QUARANTINE_BAD_LINES_SQL,
+)
+
+WRITE_CLUSTERED_TABLES_SQL = f"""
+SELECT 'movies' AS "table", count(*) AS rows FROM ({LOAD_MOVIES_SQL})
+UNION ALL SELECT 'ratings', count(*) FROM ({LOAD_RATINGS_SQL})
+UNION ALL SELECT 'tags', count(*) FROM ({LOAD_TAGS_SQL})
+"""
+
+INGEST_JOB_SQL = f"""
+{WRITE_CLUSTERED_TABLES_SQL}
+UNION ALL SELECT 'search_documents', count(DISTINCT mid) FROM ({LOAD_MOVIES_SQL})
+UNION ALL SELECT 'rejected', count(*) FROM ({QUARANTINE_BAD_LINES_SQL})
+"""

@@ -73,3 +73,55 @@ def rejected_events(records: DataFrame, marker: str = MARKER) -> DataFrame:
               .otherwise("number"))
     return df.where(~_event_ok() | (F.length("payload") == 0)).select(
         "partition", "offset", "value", reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) over a ``log_records`` view.
+from reelrank.sources.text_drops import sql_dec, sql_int, sql_trim  # noqa: E402
+
+MARKED_RECORDS_SQL = """
+SELECT partition, "offset", timestamp AS appended, value, split_part(value, 'abc:', 2) AS payload
+FROM log_records WHERE contains(value, 'abc:')
+"""
+
+EXTRACT_LOG_PAYLOADS_SQL = f"""
+SELECT partition, "offset", payload FROM ({MARKED_RECORDS_SQL}) WHERE length(payload) > 0
+"""
+
+_PAYLOAD_FIELDS_SQL = f"""
+SELECT *, len(l) AS n, {sql_int(sql_trim('l[1]'))} AS uid, {sql_int(sql_trim('l[2]'))} AS mid,
+       {sql_dec(sql_trim('l[3]'))} AS score, {sql_int(sql_trim('l[4]'))} AS ts
+FROM (SELECT *, string_split(payload, '|') AS l FROM ({MARKED_RECORDS_SQL}))
+"""
+_EVENT_OK = "n >= 4 AND uid IS NOT NULL AND mid IS NOT NULL AND score IS NOT NULL AND ts IS NOT NULL"
+
+RATING_EVENTS_SQL = f"""
+SELECT partition, "offset", appended, uid, mid, score, ts AS timestamp
+FROM ({_PAYLOAD_FIELDS_SQL}) WHERE length(payload) > 0 AND {_EVENT_OK}
+"""
+
+PARSE_RATING_EVENTS_SQL = f"""
+SELECT partition, "offset", uid, mid, score, timestamp FROM ({RATING_EVENTS_SQL})
+"""
+
+QUARANTINE_BAD_EVENTS_SQL = f"""
+SELECT partition, "offset", value,
+       CASE WHEN length(payload) = 0 THEN 'empty' WHEN n < 4 THEN 'fields' ELSE 'number' END AS reason
+FROM ({_PAYLOAD_FIELDS_SQL}) WHERE length(payload) = 0 OR NOT ({_EVENT_OK})
+"""
+
+LOG_RELAY_STREAM_SQL = f"""
+SELECT 'log' AS key, payload AS value FROM ({EXTRACT_LOG_PAYLOADS_SQL})
+"""
+
+STREAM_APPEND_RATINGS_SQL = f"""
+SELECT uid, mid, score, timestamp FROM ({RATING_EVENTS_SQL})
+"""
+
+STREAM_MOVIE_RATING_COUNTS_SQL = f"""
+SELECT mid, count(*) AS count FROM ({RATING_EVENTS_SQL}) GROUP BY mid
+"""
+
+STREAM_MONTHLY_COUNTS_SQL = f"""
+SELECT mid, count(*) AS count, CAST(strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS INT) AS yearmonth
+FROM ({RATING_EVENTS_SQL}) GROUP BY ALL
+"""

@@ -102,3 +102,67 @@ def quarantine_bad_lines(movie_lines: DataFrame, rating_lines: DataFrame, tag_li
     return (rejected_movie_lines(movie_lines)
             .unionByName(rejected_rating_lines(rating_lines))
             .unionByName(rejected_tag_lines(tag_lines)))
+
+
+# Reference SQL (DuckDB) for the parsers, over views named like the drops.
+# Field i of a split line is l[i] (1-based, NULL past the end).
+_SQL_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_SQL_INT = "CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+_SQL_DEC = ("CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
+            "AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def sql_trim(x: str) -> str:
+    return _SQL_TRIM.format(x=x)
+
+
+def sql_int(x: str) -> str:
+    return _SQL_INT.format(x=x)
+
+
+def sql_dec(x: str) -> str:
+    return _SQL_DEC.format(x=x)
+
+
+PARSED_MOVIE_LINES_SQL = f"""
+SELECT line, len(l) AS n, {sql_int(sql_trim('l[1]'))} AS mid,
+       {', '.join(f"{sql_trim(f'l[{i + 2}]')} AS {c}" for i, c in enumerate(MOVIE_COLUMNS))}
+FROM (SELECT line, string_split(line, '^') AS l FROM movie_lines)
+"""
+
+LOAD_MOVIES_SQL = f"""
+SELECT mid, {', '.join(MOVIE_COLUMNS)} FROM ({PARSED_MOVIE_LINES_SQL}) WHERE n >= 10 AND mid IS NOT NULL
+"""
+
+
+def _parsed_comma_sql(table: str, third: str) -> str:
+    third_expr = sql_dec(sql_trim('l[3]')) if third == "score" else sql_trim('l[3]')
+    return f"""
+SELECT line, len(l) AS n, {sql_int(sql_trim('l[1]'))} AS uid, {sql_int(sql_trim('l[2]'))} AS mid,
+       {third_expr} AS {third}, {sql_int(sql_trim('l[4]'))} AS timestamp
+FROM (SELECT line, string_split(line, ',') AS l FROM {table})
+"""
+
+
+PARSED_RATING_LINES_SQL = _parsed_comma_sql("rating_lines", "score")
+PARSED_TAG_LINES_SQL = _parsed_comma_sql("tag_lines", "tag")
+_COMMA_OK = "n >= 4 AND uid IS NOT NULL AND mid IS NOT NULL AND timestamp IS NOT NULL AND {third} IS NOT NULL"
+
+LOAD_RATINGS_SQL = f"""
+SELECT uid, mid, score, timestamp FROM ({PARSED_RATING_LINES_SQL}) WHERE {_COMMA_OK.format(third='score')}
+"""
+
+LOAD_TAGS_SQL = f"""
+SELECT uid, mid, tag, timestamp FROM ({PARSED_TAG_LINES_SQL}) WHERE {_COMMA_OK.format(third='tag')}
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT 'movie_lines' AS source, line, CASE WHEN n < 10 THEN 'fields' ELSE 'number' END AS reason
+FROM ({PARSED_MOVIE_LINES_SQL}) WHERE NOT (n >= 10 AND mid IS NOT NULL)
+UNION ALL
+SELECT 'rating_lines', line, CASE WHEN n < 4 THEN 'fields' ELSE 'number' END
+FROM ({PARSED_RATING_LINES_SQL}) WHERE NOT ({_COMMA_OK.format(third='score')})
+UNION ALL
+SELECT 'tag_lines', line, CASE WHEN n < 4 THEN 'fields' ELSE 'number' END
+FROM ({PARSED_TAG_LINES_SQL}) WHERE NOT ({_COMMA_OK.format(third='tag')})
+"""
