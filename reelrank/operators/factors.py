@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import dot
 from reelrank.operators.blocks import block_cosine_pairs, block_top_k
 from reelrank.operators.ranking import nest_recs, top_k
+from reelrank.sources.text_drops import LOAD_MOVIES_SQL
 
 
 def _user_vectors(user_factors: DataFrame) -> DataFrame:
@@ -119,7 +120,6 @@ def recommendation_coverage(top: DataFrame, movie_factors: DataFrame, movies: Da
 
 
 # Reference SQL (DuckDB) over views named like the input tables.
-from reelrank.sources.text_drops import LOAD_MOVIES_SQL  # noqa: E402
 
 PREDICT_RATINGS_SQL = """
 SELECT p.uid, p.mid, list_dot_product(u.features, m.features) AS prediction

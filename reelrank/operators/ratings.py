@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from reelrank.sources.text_drops import LOAD_RATINGS_SQL
 
 RATING_COLUMNS = ("uid", "mid", "score", "timestamp")
 
@@ -105,7 +106,6 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a ``ratings`` view.
-from reelrank.sources.text_drops import LOAD_RATINGS_SQL  # noqa: E402
 
 TRAINING_TRIPLES_SQL = "SELECT uid, mid, score FROM ratings WHERE score IS NOT NULL"
 

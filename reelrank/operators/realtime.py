@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import nest_recs, top_k
+from reelrank.operators.factors import ITEM_SIMILARITY_SQL
+from reelrank.sources.history import IMPORT_RECENT_RATINGS_SQL
+from reelrank.sources.logs import RATING_EVENTS_SQL
 
 HISTORY_SIZE = 21
 CANDIDATES = 20
@@ -141,9 +144,6 @@ def backfill_recs(ratings: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views named like the input tables.
-from reelrank.operators.factors import ITEM_SIMILARITY_SQL  # noqa: E402
-from reelrank.sources.history import IMPORT_RECENT_RATINGS_SQL  # noqa: E402
-from reelrank.sources.logs import RATING_EVENTS_SQL  # noqa: E402
 
 RECENT_RATINGS_SQL = """
 SELECT uid, mid, score, age FROM (

@@ -17,6 +17,9 @@ from reelrank.operators import als, catalog, factors, popularity
 from reelrank.operators.ratings import training_triples
 from reelrank.sources import text_drops
 from reelrank.sources.store import overwrite_parquet, write_clustered
+from reelrank.sources.text_drops import (
+    LOAD_MOVIES_SQL, LOAD_RATINGS_SQL, LOAD_TAGS_SQL, QUARANTINE_BAD_LINES_SQL,
+)
 
 
 def _manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -98,9 +101,6 @@ def als_tuning_job(spark: SparkSession, ratings: DataFrame, store: str) -> DataF
 
 
 # Reference SQL (DuckDB) of the job manifests, over views named like the drops.
-from reelrank.sources.text_drops import (  # noqa: E402
-    LOAD_MOVIES_SQL, LOAD_RATINGS_SQL, LOAD_TAGS_SQL, QUARANTINE_BAD_LINES_SQL,
-)
 
 WRITE_CLUSTERED_TABLES_SQL = f"""
 SELECT 'movies' AS "table", count(*) AS rows FROM ({LOAD_MOVIES_SQL})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import field, parse_double, parse_long, split_fields, trim_control
+from reelrank.sources.text_drops import sql_dec, sql_int, sql_trim
 
 MARKER = "abc:"
 
@@ -76,7 +77,6 @@ def rejected_events(records: DataFrame, marker: str = MARKER) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a ``log_records`` view.
-from reelrank.sources.text_drops import sql_dec, sql_int, sql_trim  # noqa: E402
 
 MARKED_RECORDS_SQL = """
 SELECT partition, "offset", timestamp AS appended, value, split_part(value, 'abc:', 2) AS payload
