@@ -41,13 +41,15 @@ def merge_history(events: DataFrame, cached: DataFrame, n: int = HISTORY_SIZE) -
 
     ``events`` has (uid, mid, score, timestamp); ``cached`` has (uid, mid,
     score, age).  Sort keys: source (event before cache), then event time,
-    mid and score descending for events, age ascending for cached entries.
+    mid and score descending for events; cached entries keep their age order.
     """
     ev = events.select("uid", "mid", "score", F.lit(0).alias("_src"), F.col("timestamp").alias("_t"),
                        F.lit(0).alias("_age"))
     ca = cached.select("uid", "mid", "score", F.lit(1).alias("_src"), F.lit(None).cast("long").alias("_t"),
                        F.col("age").alias("_age"))
-    order = [F.asc("_src"), F.desc("_t"), F.desc("mid"), F.desc("score"), F.asc("_age")]
+    is_event = F.col("_src") == 0
+    order = [F.asc("_src"), F.desc("_t"), F.desc(F.when(is_event, F.col("mid"))),
+             F.desc(F.when(is_event, F.col("score"))), F.asc("_age"), F.desc("mid"), F.desc("score")]
     return top_k(ev.unionByName(ca), ["uid"], order, n, "age").select("uid", "mid", "score", "age")
 
 
@@ -163,8 +165,10 @@ _EDGES_SQL = f"edges AS ({ITEM_SIMILARITY_SQL})"
 _EVENTS_SQL = f"events AS ({RATING_EVENTS_SQL})"
 _HISTORY_SQL = f"""
 history AS (SELECT * FROM (
-  SELECT uid, mid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY src, t DESC, mid DESC, score DESC,
-                                                   cached_age) AS INT) AS age
+  SELECT uid, mid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY src, t DESC,
+                                                   CASE WHEN src = 0 THEN mid END DESC,
+                                                   CASE WHEN src = 0 THEN score END DESC, cached_age,
+                                                   mid DESC, score DESC) AS INT) AS age
   FROM (SELECT uid, mid, score, 0 AS src, timestamp AS t, 0 AS cached_age FROM events
         UNION ALL
         SELECT uid, mid, score, 1, NULL, age FROM ({IMPORT_RECENT_RATINGS_SQL}))) WHERE age <= 21)

@@ -132,7 +132,9 @@ RECS_SCHEMA = T.StructType([
 ])
 
 def _history_order():
-    return [F.asc("src"), F.desc("t"), F.desc("mid"), F.desc("score"), F.asc("cached_age")]
+    is_event = F.col("src") == 0
+    return [F.asc("src"), F.desc("t"), F.desc(F.when(is_event, F.col("mid"))),
+            F.desc(F.when(is_event, F.col("score"))), F.asc("cached_age"), F.desc("mid"), F.desc("score")]
 
 
 def keep_recent(old: DataFrame, new: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
