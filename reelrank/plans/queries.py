@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.time import epoch_seconds_utc
-from reelrank.operators import als, approx, catalog, factors, popularity, ratings as rating_ops, realtime
+from reelrank.operators import als, approx, catalog, factors, popularity, ratings as rating_ops, realtime, replay
 from reelrank.plans import jobs
 from reelrank.sources import history, logs, text_drops
 from reelrank.sources.store import VersionedTable, fresh_folder, overwrite_parquet
@@ -361,6 +361,13 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.score_candidates(candidate_evidence(spark, data_dir))
 
 
+def realtime_per_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rating event with the list it produced live, in delivery order per user."""
+    t = _t(spark, data_dir)
+    return replay.replay_lists(_events(spark, data_dir), _cached(spark, data_dir),
+                               t.ratings.select("uid", "mid"), _edges(spark, data_dir))
+
+
 def backfill_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.backfill_recs(_t(spark, data_dir).ratings, _edges(spark, data_dir))
 
