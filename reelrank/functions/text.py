@@ -6,12 +6,12 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading and trailing characters at or below U+0020 (space, tab, CR, LF, ...),
-# the characters Java's String.trim removes.  Spark's trim only removes spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters at or below U+0020 (space, tab, CR, LF, ...), which Java's
+# String.trim removes from both ends.  Spark's plain trim only removes spaces.
+_EDGE_CONTROL = "".join(chr(c) for c in range(0x21))
 
 # An integer: optional sign, then decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -21,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 def trim_control(col: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.btrim(col, F.lit(_EDGE_CONTROL))
 
 
 def parse_long(text: Column) -> Column:
@@ -44,3 +44,15 @@ def split_fields(line: Column, delimiter_regex: str) -> Column:
 def field(fields: Column, index: int) -> Column:
     """0-based field access that yields null past the end instead of failing."""
     return F.get(fields, index)
+
+
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Select ``cols`` so that each is computed once per row.
+
+    Catalyst substitutes projected expressions into the filters above them,
+    so a filter on several parsed fields repeats every split and pattern match
+    per reference, and the generated code grows until compiling it costs more
+    than running it.  Columns that come out of a one-row generator are
+    computed once and then referenced.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -47,6 +47,18 @@ def _edges(spark, data_dir) -> DataFrame:
     return factors.item_similarity(_t(spark, data_dir).movie_factors)
 
 
+def _stored_edges(spark, data_dir) -> DataFrame:
+    """The similarity table as the real-time side reads it: written once, then scanned.
+
+    Real-time plans look edges up two or three times (neighbours of the
+    rated movie, then evidence between candidates and history); reading a
+    stored table runs the pairwise kernel once and cuts its lineage.
+    """
+    target = fresh_folder(spark, "similarity")
+    overwrite_parquet(_edges(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
 def _events(spark, data_dir) -> DataFrame:
     return logs.rating_events(_t(spark, data_dir).log_records)
 
@@ -335,7 +347,7 @@ def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.event_neighbours(_events(spark, data_dir), _edges(spark, data_dir))
+    return realtime.event_neighbours(_events(spark, data_dir), _stored_edges(spark, data_dir))
 
 
 def _seen(spark, data_dir, events) -> DataFrame:
@@ -348,11 +360,11 @@ def _candidates(spark, data_dir, events, edges) -> DataFrame:
 
 
 def top_unseen_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _candidates(spark, data_dir, _events(spark, data_dir), _edges(spark, data_dir))
+    return _candidates(spark, data_dir, _events(spark, data_dir), _stored_edges(spark, data_dir))
 
 
 def candidate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    events, edges = _events(spark, data_dir), _edges(spark, data_dir)
+    events, edges = _events(spark, data_dir), _stored_edges(spark, data_dir)
     hist = realtime.merge_history(events, _cached(spark, data_dir))
     return realtime.candidate_evidence(_candidates(spark, data_dir, events, edges), hist, edges)
 
@@ -365,17 +377,17 @@ def realtime_per_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rating event with the list it produced live, in delivery order per user."""
     t = _t(spark, data_dir)
     return replay.replay_lists(_events(spark, data_dir), _cached(spark, data_dir),
-                               t.ratings.select("uid", "mid"), _edges(spark, data_dir))
+                               t.ratings.select("uid", "mid"), _stored_edges(spark, data_dir))
 
 
 def backfill_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.backfill_recs(_t(spark, data_dir).ratings, _edges(spark, data_dir))
+    return realtime.backfill_recs(_t(spark, data_dir).ratings, _stored_edges(spark, data_dir))
 
 
 def upsert_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old lists from records before the cut, upserted with the lists of users active after it."""
     t = _t(spark, data_dir)
-    events, edges, cached = _events(spark, data_dir), _edges(spark, data_dir), _cached(spark, data_dir)
+    events, edges, cached = _events(spark, data_dir), _stored_edges(spark, data_dir), _cached(spark, data_dir)
     cut = F.col("appended") < F.lit(UPSERT_FROM).cast("timestamp")
     old = realtime.realtime_recs(events.where(cut), cached, t.ratings, edges)
     active = events.where(~cut).select("uid").distinct()

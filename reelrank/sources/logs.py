@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import field, parse_double, parse_long, split_fields, trim_control
+from reelrank.functions.text import evaluate_once, field, parse_double, parse_long, split_fields, trim_control
 from reelrank.sources.text_drops import sql_dec, sql_int, sql_trim
 
 MARKER = "abc:"
@@ -34,8 +34,9 @@ def extract_log_payloads(records: DataFrame, marker: str = MARKER) -> DataFrame:
 def _payload_fields(payloads: DataFrame) -> DataFrame:
     fields = split_fields(F.col("payload"), r"\|")
     trimmed = [trim_control(field(F.col("_f"), i)) for i in range(4)]
-    return payloads.withColumn("_f", fields).select(
-        "*",
+    return evaluate_once(
+        payloads.withColumn("_f", fields),
+        *[F.col(c) for c in payloads.columns], F.col("_f"),
         F.size("_f").alias("_n"),
         parse_long(trimmed[0]).alias("uid"),
         parse_long(trimmed[1]).alias("mid"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import field, parse_double, parse_long, split_fields, trim_control
+from reelrank.functions.text import evaluate_once, field, parse_double, parse_long, split_fields, trim_control
 
 MOVIE_COLUMNS = ("name", "descri", "timelong", "issue", "shoot", "language",
                  "genres", "actors", "directors")
@@ -18,8 +18,9 @@ MOVIE_COLUMNS = ("name", "descri", "timelong", "issue", "shoot", "language",
 
 def _with_movie_fields(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"), r"\^")
-    return lines.select("line", fields.alias("_f")).select(
-        "line",
+    return evaluate_once(
+        lines.select("line", fields.alias("_f")),
+        F.col("line"),
         F.size("_f").alias("_n"),
         parse_long(trim_control(field(F.col("_f"), 0))).alias("mid"),
         *[trim_control(field(F.col("_f"), i + 1)).alias(c) for i, c in enumerate(MOVIE_COLUMNS)],
@@ -52,8 +53,9 @@ def _with_rating_fields(lines: DataFrame, third: str) -> DataFrame:
     fields = split_fields(F.col("line"), ",")
     trimmed = [trim_control(field(F.col("_f"), i)) for i in range(4)]
     third_col = parse_double(trimmed[2]) if third == "score" else trimmed[2]
-    return lines.select("line", fields.alias("_f")).select(
-        "line",
+    return evaluate_once(
+        lines.select("line", fields.alias("_f")),
+        F.col("line"),
         F.size("_f").alias("_n"),
         parse_long(trimmed[0]).alias("uid"),
         parse_long(trimmed[1]).alias("mid"),
