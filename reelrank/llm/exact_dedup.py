@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import text_of
 from reelrank.sources.store import fresh_folder
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Disk-backed state; without preallocation a small partition of it takes kilobytes, not megabytes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -56,14 +60,16 @@ def update_state(spark: SparkSession, path: str, root: str, id_col: str = "doc_i
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{root}/state/batch={batch}")
 
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (state.writeStream.outputMode("update").foreachBatch(save)
                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STORE, before) if before else spark.conf.unset(STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return (spark.read.parquet(f"{root}/state").groupBy("digest")
             .agg(F.max_by(F.struct("size", "keep"), "batch").alias("last")).select("digest", "last.*"))
 
