@@ -29,6 +29,37 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_fold(id_col: str, folds: int, fold: int) -> Column:
+    """Whether the id's CRC-32, as text, leaves ``fold`` when divided by ``folds``; true for null ids."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(True))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, rows: int, most_bytes: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, int]]:
+    """(text, label) of at most ``rows`` labelled ids, picked by their hash; whole texts of 1 to ``most_bytes`` bytes."""
+    chosen = (labels.where(F.col(label_col).isNotNull())
+              .select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label")).distinct()
+              .orderBy(F.xxhash64("__id"), "__id", "label").limit(rows))
+    texts = documents.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
+    return [tuple(r) for r in texts.where(F.octet_length("text").between(1, most_bytes))
+            .join(F.broadcast(chosen), "__id").select("text", "label").sort(F.xxhash64("text"), "label").collect()]
+
+
+def sample_by_class(rows: DataFrame, class_col: str, each: int, most_bytes: int, id_col: str = "doc_id",
+                    text_col: str = "text") -> list[tuple[str, str]]:
+    """(text, class) of about ``each`` whole texts per class, and never more, picked by the id's hash."""
+    fitting = rows.where(F.col(class_col).isNotNull() & F.octet_length(text_col).between(1, most_bytes))
+    counts = fitting.groupBy(class_col).count().collect()
+    chosen = F.lit(False)
+    for name, count in counts:
+        one_in = max(1, count // each)
+        chosen = chosen | ((F.col(class_col) == name) & (F.pmod(F.xxhash64(id_col), F.lit(one_in)) == 0))
+    found: dict[str, list[str]] = {name: [] for name, _ in counts}
+    for text, name in fitting.where(chosen).select(text_col, class_col).sort(class_col, F.xxhash64(text_col)).collect():
+        found[name].append(text)
+    return [(text, name) for name in sorted(found) for text in found[name][:each]]
+
+
 def text_of(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 

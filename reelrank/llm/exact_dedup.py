@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import text_of
+from reelrank.llm.common import staged, text_of
 from reelrank.sources.store import fresh_folder
 
 #: Disk-backed state; without preallocation a small partition of it takes kilobytes, not megabytes.
@@ -70,8 +70,9 @@ def update_state(spark: SparkSession, path: str, root: str, id_col: str = "doc_i
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    return (spark.read.parquet(f"{root}/state").groupBy("digest")
-            .agg(F.max_by(F.struct("size", "keep"), "batch").alias("last")).select("digest", "last.*"))
+    latest = (spark.read.parquet(f"{root}/state").groupBy("digest")
+              .agg(F.max_by(F.struct("size", "keep"), "batch").alias("last")).select("digest", "last.*"))
+    return staged(latest, "exact-dedup-state")
 
 
 def _differing(rows: DataFrame, state: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_docs: int = 5,
     a word that is absent keeps all its lines, and so does an absent document.
     """
     lines = staged(long_lines(documents, min_chars, id_col, text_col), "line-hashes")
-    repeated = repeated_lines(lines, min_docs)
+    repeated = staged(repeated_lines(lines, min_docs), "repeated-lines")
     dropped = (lines.join(repeated, ["high", "low"])
                .where(~F.struct("id", "anon").eqNullSafe(F.col("keeper"))))
     bit = F.expr("shiftleft(1L, pos % 64)")

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, line_dedup, mixing, url_filter
-from reelrank.llm.common import read_table
+from reelrank.llm import exact_dedup, line_dedup, mixing, quality, shingle_join, toxicity, url_filter
+from reelrank.llm.common import in_fold, labelled_sample, read_table, sample_by_class
+from reelrank.llm.language import LanguageModel, identify_languages, read_pieces
+from reelrank.llm.quality import score_texts
 
 #: Host and path prefix to verdict; the longest fitting rule wins.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Parts of host names that mark gambling, adult, pharmacy, advertising and spam sites; they label the
 #: URLs from which the URL model learns what such addresses look like.
 UNWANTED_HOSTS = r"(^|[-.])(adult|ads|bets|casino|pills|spam)([-.]|$)"
+#: Texts that score lower are junk.
+GOOD_ENOUGH = 0.3
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +46,45 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because others repeat them, and what is left."""
     kept = line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"), min_chars=40, min_docs=5)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles, directly or through others."""
+    found = shingle_join.similar_documents(read_table(spark, data_dir, "documents"), percent=80)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 5, 0)
+    samples = labelled_sample(documents, read_table(spark, data_dir, "labels").where(~held_out), "toxic",
+                              rows=4000, most_bytes=200_000)
+    scored = score_texts(documents, toxicity.ToxicityClassifier(samples), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 5, 0)
+    scored = score_texts(documents, quality_model(documents, read_table(spark, data_dir, "labels")), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.CompressionClassifier:
+    """The quality classifier, fitted on at most 8,000 texts outside the held-out fifth."""
+    return quality.CompressionClassifier(labelled_sample(
+        documents, labels.where(~in_fold("doc_id", 5, 0)), "quality", rows=8000, most_bytes=200_000))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of those that name theirs."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    taught = documents.where(~held_out & F.col("lang").isNotNull())
+    model = LanguageModel(sample_by_class(taught, "lang", each=300, most_bytes=50_000), read_pieces())
+    found = identify_languages(documents, model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
