@@ -119,14 +119,14 @@ def source_tilts(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e
     return found.select("source", "scale", F.round("tilt", 9).alias("tilt"))
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """Copies of every document: (id, source, body, size, source_size, target, rate, copies).
-
-    ``body`` is the text's hash.  Rows alike in id, source and text appear as
-    often as in ``documents``, each with the same number of copies.  ``most``
-    may not exceed 2, the largest number of copies.
+def document_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+                    most: float = 2.0, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source") -> DataFrame:
+    """(id, source, body, rows, size, source_size, target, rate, copies) for each distinct document.
+
+    ``body`` is the text's hash, and ``rows`` says how many rows are alike in
+    id, source and text; each of them gets the same ``copies``.  ``most`` may not
+    exceed 2, the largest number of copies.
     """
     if not 0 < most <= 2:
         raise ValueError("most must be above 0 and at most 2")
@@ -160,6 +160,23 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
         F.struct(F.col(f"error{i}").alias("error"), F.lit(p).cast("long").alias("phase"))
         for i, p in enumerate(phases)))).phase.alias("phase"))
     mixed = summed.join(best, summed["source"].eqNullSafe(best["of"])).withColumn("copies", copies(F.col("phase")))
-    return mixed.select("id", "source", "body", "size", "source_size", "target", "rate",
-                        F.col("copies").cast("int").alias("copies"),
-                        F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row")).drop("row")
+    return mixed.select("id", "source", "body", "rows", "size", "source_size", "target", "rate",
+                        F.col("copies").cast("int").alias("copies"))
+
+
+def mix_sources(documents: DataFrame, **options) -> DataFrame:
+    """``document_copies`` with one row for each row of ``documents``."""
+    copies = document_copies(documents, **options)
+    return copies.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("row", "rows")
+
+
+def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source", **options) -> DataFrame:
+    """The documents that the mix takes, all columns kept, with their number of ``copies`` (1 or 2)."""
+    chosen = (document_copies(documents, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+              .where("copies > 0").select(F.col("id").alias("__id"), F.col("source").alias("__source"),
+                                          F.col("body").alias("__body"), F.col("copies").alias("__copies")))
+    hashed = documents.drop("copies").withColumn("__hash", F.xxhash64(text_of(text_col)))
+    same = same_row(hashed, chosen, {id_col: "__id", source_col: "__source", "__hash": "__body"})
+    return (hashed.join(chosen, same).withColumn("copies", F.col("__copies"))
+            .drop("__hash", "__id", "__source", "__body", "__copies"))

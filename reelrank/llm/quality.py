@@ -80,3 +80,14 @@ def score_texts(documents: DataFrame, model, id_cols: Sequence[str], text_col: s
 
     kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in id_cols)
     return kept.mapInArrow(run, f"{kinds}, score double")
+
+
+def good_texts(documents: DataFrame, model: CompressionClassifier, least: float, text_col: str = "text") -> DataFrame:
+    """The documents, all columns kept, whose text scores at least ``least``."""
+    place = documents.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model(batch.column(place).to_pylist()) >= least, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, line_dedup, mixing, quality, shingle_join, toxicity, url_filter
+from reelrank.llm import decontamination, exact_dedup, html_text, line_dedup, mixing, quality, shingle_join, toxicity, url_filter
 from reelrank.llm.common import in_fold, labelled_sample, read_table, sample_by_class
 from reelrank.llm.language import LanguageModel, identify_languages, read_pieces
 from reelrank.llm.quality import score_texts
@@ -19,6 +19,12 @@ UNWANTED_HOSTS = r"(^|[-.])(adult|ads|bets|casino|pills|spam)([-.]|$)"
 GOOD_ENOUGH = 0.3
 
 
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with small edits."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "distance")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all documents takes from each, with sources weighing 3, 1, 2 in turn."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
@@ -88,3 +94,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel(sample_by_class(taught, "lang", each=300, most_bytes=50_000), read_pieces())
     found = identify_languages(documents, model, ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.main_text(read_table(spark, data_dir, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -314,3 +314,16 @@ def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "do
     named = staged(groups.join(least, "component").select(F.col("class").alias("known"), "component_id"), "components")
     return profiles.join(named, profiles["class"] == named["known"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, percent: int = 80, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The documents, all columns kept, without those that a similar one with a smaller id stands for.
+
+    Rows that repeat an id count as one document.  Rows without an id cannot be
+    told apart and all stay.
+    """
+    found = similar_documents(documents.where(F.col(id_col).isNotNull()), percent, id_col, text_col)
+    first = found.where("id = component_id").select(F.col("id").alias(id_col))
+    return (documents.join(first, id_col, "left_semi").dropDuplicates([id_col])
+            .unionByName(documents.where(F.col(id_col).isNull())))
