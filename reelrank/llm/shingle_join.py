@@ -40,11 +40,11 @@ from reelrank.llm.components import connected_components, local_components
 from reelrank.llm.tokens import chunks, mix, shingle_sets
 
 #: A shingle is frequent from this share of the documents on, and at least this many of them.
-FREQUENT_SHARE, FREQUENT_LEAST = 0.001, 100
+FREQUENT_SHARE, FREQUENT_LEAST = 0.0004, 20
 #: At most so many shingles are treated as frequent (8 bytes each go to every task); links do not depend on it.
-MOST_FREQUENT = 50_000
-#: A chunk of documents reports shingles that so many of its texts share.
-REPORTED = 4
+MOST_FREQUENT = 250_000
+#: A task reports the shingles that so many of its documents share, counting up to so many shingles at a time.
+REPORTED, COUNTED = 3, 2_000_000
 #: Sets that meet in one task, per block.
 BLOCK = 1024
 
@@ -53,23 +53,57 @@ def _signature(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+class SharedShingles:
+    """Counts in how many sets each shingle occurs; forgets the rarest when it holds too many."""
+
+    def __init__(self):
+        self.shingles, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, sets: list[np.ndarray]) -> None:
+        self.waiting += sets
+        if sum(map(len, self.waiting)) > COUNTED:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        new, more = np.unique(np.concatenate([self.shingles[:0], *self.waiting]), return_counts=True)
+        both, counts = np.concatenate([self.shingles, new]), np.concatenate([self.counts, more])
+        order = np.argsort(both, kind="stable")
+        starts = np.flatnonzero(np.diff(both[order], prepend=~both[order][:1]) != 0)
+        self.shingles = both[order][starts]
+        self.counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
+        self.waiting = []
+        while len(self.shingles) > 2 * COUNTED:
+            often = self.counts > self.counts.min()
+            self.shingles, self.counts = self.shingles[often], self.counts[often]
+        return self.shingles, self.counts
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    common, names, kind = SharedShingles(), ["id", "n", "class", "shared", "counts"], None
     for batch in batches:
+        kind = batch.column(0).type
         for first, texts in chunks(batch.column(1).to_pylist()):
             sets = shingle_sets(texts)
-            shared, counts = np.unique(np.concatenate(sets), return_counts=True)
-            common = counts >= REPORTED
-            rest = [None] * (len(sets) - 1)
+            common.add(sets)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_signature(s) for s in sets], pa.binary()),
-                pa.array([shared[common].view(np.int64), *rest], pa.list_(pa.int64())),
-                pa.array([counts[common], *rest], pa.list_(pa.int64()))],
-                ["id", "n", "class", "shared", "counts"])
+                pa.nulls(len(sets), pa.list_(pa.int64())), pa.nulls(len(sets), pa.list_(pa.int64()))], names)
+    if kind is not None:  # one more row for the task, without a size
+        shingles, counts = common.total()
+        often = counts >= REPORTED
+        yield pa.RecordBatch.from_arrays([
+            pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+            pa.array([shingles[often].view(np.int64)], pa.list_(pa.int64())),
+            pa.array([counts[often]], pa.list_(pa.int64()))], names)
 
 
 def set_profiles(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, n, class, shared, counts): set size, set signature, and shingles that neighbours share."""
+    """(id, n, class, shared, counts): size and signature of each set.
+
+    Rows without a size hold the shingles that documents of one task share.
+    """
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _profiles, f"id {kind}, n long, class binary, shared array<long>, counts array<long>")
@@ -77,7 +111,7 @@ def set_profiles(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def frequent_shingles(profiles: DataFrame) -> np.ndarray:
     """Shingles that a notable share of all documents has: at most ``MOST_FREQUENT``, sorted."""
-    least = max(FREQUENT_LEAST, int(FREQUENT_SHARE * profiles.count()))
+    least = max(FREQUENT_LEAST, int(FREQUENT_SHARE * profiles.where("n is not null").count()))
     found = (profiles.select(F.explode(F.arrays_zip("shared", "counts")).alias("x"))
              .groupBy("x.shared").agg(F.sum("x.counts").alias("documents")).where(F.col("documents") >= least)
              .orderBy(F.desc("documents"), "shared").limit(MOST_FREQUENT).select("shared"))
@@ -312,7 +346,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "do
         "class", "first", F.coalesce("component", "class").alias("component"))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     named = staged(groups.join(least, "component").select(F.col("class").alias("known"), "component_id"), "components")
-    return profiles.join(named, profiles["class"] == named["known"], "left").select(
+    return profiles.where("n is not null").join(named, profiles["class"] == named["known"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
