@@ -11,6 +11,8 @@ Two documents link when the Jaccard similarity of their sets reaches
    shingles also gets combination keys: its frequent shingles are dealt into
    more groups than two similar sets can differ in, hence one non-empty group is
    the same in both, and its shingles together are the key.
+   A set shares many of its rare shingles with a similar one; sets that share
+   only a passage with others are told by that and left out.
 3. Sets that share a key are compared by bit sketches.  A sketch never makes two
    sets look further apart than they are, so nothing similar is lost; chains of
    near sketches form clusters.
@@ -45,6 +47,8 @@ FREQUENT_SHARE, FREQUENT_LEAST = 0.0004, 20
 MOST_FREQUENT = 250_000
 #: A task reports the shingles that so many of its documents share, counting up to so many shingles at a time.
 REPORTED, COUNTED = 3, 2_000_000
+#: One more key for so many shingles of a set tells sets with a similar one from those that share a passage.
+EXTENDED = 8
 #: Sets that meet in one task, per block.
 BLOCK = 1024
 
@@ -150,30 +154,38 @@ def combination_keys(frequent: np.ndarray, size: int, percent: int) -> list[np.n
     return keys
 
 
-def join_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of a set: similar sets have at least one in common."""
+def join_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """(keys, how many of them to meet at, how many other sets must have as well).
+
+    Similar sets have a key in common among those to meet at.  The single
+    shingles go on beyond these: a similar set lacks only so many of them, so a
+    set that shares fewer keys with any others has no similar one.
+    """
     size = len(shingles)
     if not size:
-        return shingles
+        return shingles, 0, 1
     prefix = size - (size * percent + 99) // 100 + 1
+    longer = prefix + size // EXTENDED
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         common = frequent[at] == shingles
-        rare = shingles[~common][:prefix]
+        rare = shingles[~common][:longer]
         if len(rare) < prefix:
-            return np.concatenate([rare, *combination_keys(shingles[common], size, percent)])
-        return rare
-    return shingles[:prefix]
+            keys = np.concatenate([rare, *combination_keys(shingles[common], size, percent)])
+            return keys, len(keys), 1
+    else:
+        rare = shingles[:longer]
+    return rare, prefix, max(1, len(rare) - prefix + 1)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """Parity bits: bit i tells whether an odd number of shingles falls on it.
 
     The bits in which two sketches differ never outnumber the shingles in which
-    the sets differ.  Sketches have at least two bits per shingle, in powers of
+    the sets differ.  Sketches have at least one bit per shingle, in powers of
     two from 256; the halves of a longer one fold together to the shorter length.
     """
-    bits = max(256, 1 << int(2 * len(shingles) - 1).bit_length()) if len(shingles) else 256
+    bits = max(256, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 256
     odd = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -183,12 +195,14 @@ def _keyed(frequent: np.ndarray, percent: int):
         for batch in batches:
             for first, texts in chunks(batch.column(1).to_pylist()):
                 sets = shingle_sets(texts)
+                keys = [join_keys(s, frequent, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)), pa.array([_signature(s) for s in sets], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([join_keys(s, frequent, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([k.view(np.int64) for k, _, _ in keys], pa.list_(pa.int64())),
+                    pa.array([m for _, m, _ in keys], pa.int32()), pa.array([n for _, _, n in keys], pa.int32()),
                     pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
-                    ["id", "class", "n", "keys", "sketch"])
+                    ["id", "class", "n", "keys", "meet", "needed", "sketch"])
     return run
 
 
@@ -319,14 +333,18 @@ def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "do
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = documents.schema[id_col].dataType.simpleString()
     keyed = texts.mapInArrow(_keyed(frequent_shingles(profiles), percent),
-                             f"id {kind}, class binary, n long, keys array<long>, sketch binary")
+                             f"id {kind}, class binary, n long, keys array<long>, meet int, needed int, sketch binary")
     one_each = classes.withColumnRenamed("class", "known")
     sets = staged(keyed.join(one_each, (keyed["class"] == one_each["known"]) & keyed["id"].eqNullSafe(one_each["first"]))
-                  .select("class", "n", "keys", "sketch"), "shingle-keys")
+                  .select("class", "n", "keys", "meet", "needed", "sketch"), "shingle-keys")
 
-    postings = sets.select("class", F.explode("keys").alias("key"))
+    postings = sets.select("class", F.posexplode("keys").alias("at", "key"))
     shared = staged(postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-keys")
-    meeting = postings.join(shared, "key").join(sets.select("class", "n", "sketch"), "class")
+    kept = postings.join(shared, "key").groupBy("class").agg(F.collect_list(F.struct("at", "key", "members")).alias("own"))
+    meeting = (kept.join(sets.select("class", "n", "meet", "needed", "sketch"), "class")
+               .where(F.size("own") >= F.col("needed"))
+               .select("class", "n", "sketch", F.explode(F.filter("own", lambda k: k.at < F.col("meet"))).alias("k"))
+               .select("class", "n", "sketch", "k.key", "k.members"))
     place = ["key", "low", "high"]
     candidates = (in_blocks(meeting, "members", "class").select(*place, "class", "n", "sketch")
                   .repartition(*place).sortWithinPartitions(*place)
