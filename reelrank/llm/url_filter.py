@@ -128,10 +128,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], model: UrlModel, url_col:
     """Add host, path, rule (null where none fits) and verdict (``allow`` or ``block``).
 
     ``rules`` maps ``host/path-prefix`` to a verdict; the longest fitting rule
-    wins, and the model decides for URLs without one.
+    wins, and the model decides for URLs without one.  Columns that already have
+    one of the four names are replaced.
     """
-    scored = model.score(urls, url_col).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    added = ["host", "path", "rule", "verdict"]
+    rows = urls.select(F.struct("*").alias("__row"), F.col(url_col).alias("url"))
+    scored = model.score(rows).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     verdict = F.when(F.col("blocked") == 1.0, "block").otherwise("allow")
     for rule, ruled in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(ruled)).otherwise(verdict)
-    return scored.withColumn("verdict", verdict)
+    return scored.withColumn("verdict", verdict).select(
+        *(F.col("__row").getField(c).alias(c) for c in urls.columns if c not in added), *added)
