@@ -30,8 +30,8 @@ def write_clustered_tables(spark: SparkSession, movies: DataFrame, ratings: Data
                            store: str, tags_key: str = "mid") -> DataFrame:
     """Write movies by mid, ratings by uid and tags by ``tags_key``; return the manifest."""
     write_clustered(movies, f"{store}/movies", ["mid"])
-    write_clustered(ratings, f"{store}/ratings", ["uid"])
-    write_clustered(tags, f"{store}/tags", [tags_key])
+    write_clustered(ratings, f"{store}/ratings", ["uid", "mid", "timestamp"])
+    write_clustered(tags, f"{store}/tags", list(dict.fromkeys([tags_key, "uid", "mid", "timestamp"])))
     return _manifest(spark, [(name, spark.read.parquet(f"{store}/{name}").count())
                              for name in ("movies", "ratings", "tags")])
 
@@ -46,8 +46,8 @@ def ingest_job(spark: SparkSession, movie_lines: DataFrame, rating_lines: DataFr
     """Parse the three drops, quarantine bad lines, store typed tables and search documents."""
     overwrite_parquet(text_drops.quarantine_bad_lines(movie_lines, rating_lines, tag_lines), f"{store}/rejected")
     write_clustered(text_drops.load_movies(movie_lines), f"{store}/movies", ["mid"])
-    write_clustered(text_drops.load_ratings(rating_lines), f"{store}/ratings", ["uid"])
-    write_clustered(text_drops.load_tags(tag_lines), f"{store}/tags", ["uid"])
+    write_clustered(text_drops.load_ratings(rating_lines), f"{store}/ratings", ["uid", "mid", "timestamp"])
+    write_clustered(text_drops.load_tags(tag_lines), f"{store}/tags", ["uid", "mid", "timestamp"])
     movies = spark.read.parquet(f"{store}/movies")
     tags = spark.read.parquet(f"{store}/tags")
     documents = catalog.search_documents(catalog.movies_with_tags(movies, catalog.tags_per_movie(tags)))

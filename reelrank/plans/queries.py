@@ -394,9 +394,8 @@ def upsert_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = realtime.realtime_recs(events, cached, t.ratings, edges).join(active, "uid", "left_semi")
     table = VersionedTable(spark, fresh_folder(spark, "stream_recs"))
     table.replace(old)
-    for _ in range(2):  # applying the same batch twice leaves the same table
-        current = table.read()
-        table.replace(current.join(batch.select("uid"), "uid", "left_anti").unionByName(batch))
+    for _ in range(2):  # a batch that is delivered again leaves the table as it is
+        table.upsert(batch, "uid", batch_id=0)
     return table.read()
 
 

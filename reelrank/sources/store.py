@@ -5,15 +5,18 @@
 under a store root given by the caller.
 
 ``VersionedTable`` replaces a table in one commit: each write goes to a new
-version folder and a small pointer names the current one, so readers see the
-old or the new table, never a mix.
+version folder, and then one new commit file names it.  Commit files are never
+changed or removed, so readers see the old or the new table, never a mix.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,6 +37,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/reelrank/{label}/{uuid.uuid4().hex}"
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist; every other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -46,7 +59,7 @@ def write_clustered(df: DataFrame, path: str, keys, files: int | None = None) ->
 
     Each output file then covers a narrow key range and its row groups carry
     tight min/max statistics, so a lookup of one key skips the other files and
-    row groups.  The number of files follows ``spark.sql.shuffle.partitions``
+    row groups.  Further keys split a first key that has very many rows.  The number of files follows ``spark.sql.shuffle.partitions``
     unless given.
     """
     keys = list(keys)
@@ -63,21 +76,22 @@ def checkpoint_cut(df: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table replaced by writing a new version and then moving a pointer."""
+    """A table replaced by writing a new version and then a commit file that names it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
+    def _commits(self) -> DataFrame | None:
+        return read_if_present(lambda: self.spark.read.schema("number long, version string").json(f"{self.path}/commits"))
+
+    def _newest(self) -> tuple[int, str | None]:
+        commits = self._commits()
+        newest = commits and commits.agg(F.max(F.struct("number", "version")).alias("c")).first()["c"]
+        return tuple(newest) if newest else (0, None)
 
     def current_version(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self._pointer()).collect()
-        except Exception:  # no pointer yet: the table was never written
-            return None
-        return rows[0][0] if rows else None
+        return self._newest()[1]
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -86,9 +100,21 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/{version}")
 
     def replace(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new version, then commit it by moving the pointer."""
+        """Write ``df`` as a new version, then commit it."""
         version = version or f"v-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(f"{self.path}/{version}")
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer())
+        self.spark.createDataFrame([(self._newest()[0] + 1, version)], "number long, version string") \
+            .coalesce(1).write.mode("append").json(f"{self.path}/commits")
         return version
+
+    def upsert(self, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Replace the rows of every key in ``rows``; a batch id that is already committed changes nothing."""
+        version, commits = f"batch-{batch_id}", self._commits()
+        if commits is not None and not commits.where(F.col("version") == version).isEmpty():
+            return
+        incoming = f"{self.path}/incoming-{batch_id}"
+        rows.write.mode("overwrite").parquet(incoming)  # computed once, read twice
+        new = self.spark.read.schema(rows.schema).parquet(incoming)
+        if self.current_version() is not None:
+            new = self.read().join(new.select(key), key, "left_anti").unionByName(new)
+        self.replace(new, version)
