@@ -30,12 +30,11 @@ def predict_ratings(pairs: DataFrame, user_factors: DataFrame, movie_factors: Da
 def prediction_errors(triples: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
     """score - prediction for every rating row whose user and movie have vectors.
 
-    Predictions are made once per distinct pair and joined back on both keys,
-    so a pair rated k times gives k rows.
+    Factor ids are unique, so a pair rated k times gives k rows.
     """
-    predictions = predict_ratings(triples, user_factors, movie_factors)
-    return (triples.join(predictions, ["uid", "mid"])
-            .select("uid", "mid", "score", "prediction", (F.col("score") - F.col("prediction")).alias("err")))
+    predicted = (triples.join(_user_vectors(user_factors), "uid").join(_movie_vectors(movie_factors), "mid")
+                 .withColumn("prediction", dot(F.col("_u"), F.col("_m"))))
+    return (predicted.select("uid", "mid", "score", "prediction", (F.col("score") - F.col("prediction")).alias("err")))
 
 
 def rmse(errors: DataFrame) -> DataFrame:

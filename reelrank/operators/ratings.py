@@ -65,16 +65,12 @@ def validate_ratings(ratings: DataFrame) -> DataFrame:
                     .when((s < 0.5) | (s > 5.0) | (F.floor(s * 2) != s * 2), "score_range"))
     tagged = ratings.select(*RATING_COLUMNS, first_reason.alias("reason"))
     broken = tagged.where(F.col("reason").isNotNull())
-    # Of k identical passing rows, all but the one with the smallest row id are
-    # duplicates.  The smallest id per distinct row is a partial aggregate and
-    # the join back is an equi-join, so a huge group of copies is split across
-    # tasks instead of being gathered in one.
-    passing = tagged.where(F.col("reason").isNull()).withColumn("_id", F.monotonically_increasing_id())
-    keep = (passing.groupBy(*RATING_COLUMNS).agg(F.min("_id").alias("_keep"))
-            .select(*[F.col(c).alias(f"_k_{c}") for c in RATING_COLUMNS], "_keep"))
-    match = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in RATING_COLUMNS]
-    copies = (passing.join(keep, match)
-              .where(F.col("_id") != F.col("_keep"))
+    # Copies are counted, which partial aggregation spreads over all tasks, and
+    # k - 1 rows come back from each count, a bounded run at a time.
+    extra = (tagged.where(F.col("reason").isNull()).groupBy(*RATING_COLUMNS)
+             .agg((F.count(F.lit(1)) - 1).alias("_extra")).where(F.col("_extra") > 0)
+             .withColumn("_from", F.explode(F.sequence(F.lit(1).cast("bigint"), "_extra", F.lit(10_000).cast("bigint")))))
+    copies = (extra.withColumn("_copy", F.explode(F.sequence("_from", F.least("_extra", F.col("_from") + 9_999))))
               .select(*RATING_COLUMNS, F.lit("duplicate").alias("reason")))
     return broken.unionByName(copies)
 
