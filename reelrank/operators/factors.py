@@ -101,6 +101,11 @@ def movie_neighbour_lists(edges: DataFrame) -> DataFrame:
     return nest_recs(edges.select("mid", "rid", F.col("sim").alias("r")), "mid")
 
 
+def similarity_edges(neighbour_lists: DataFrame) -> DataFrame:
+    """Movie pairs out of stored neighbour lists, one per list entry."""
+    return neighbour_lists.select("mid", F.inline("recs").alias("rid", "sim"))
+
+
 def recommendation_coverage(top: DataFrame, movie_factors: DataFrame, movies: DataFrame) -> DataFrame:
     """Users with a list, distinct recommended movies, candidates and coverage.
 

@@ -48,15 +48,8 @@ def _edges(spark, data_dir) -> DataFrame:
 
 
 def _stored_edges(spark, data_dir) -> DataFrame:
-    """The similarity table as the real-time side reads it: written once, then scanned.
-
-    Real-time plans look edges up two or three times (neighbours of the
-    rated movie, then evidence between candidates and history); reading a
-    stored table runs the pairwise kernel once and cuts its lineage.
-    """
-    target = fresh_folder(spark, "similarity")
-    overwrite_parquet(_edges(spark, data_dir), target)
-    return spark.read.parquet(target)
+    """The similarity pairs as the real-time side reads them: out of the stored neighbour lists."""
+    return factors.similarity_edges(movie_neighbour_lists(spark, data_dir))
 
 
 def _events(spark, data_dir) -> DataFrame:
@@ -271,6 +264,10 @@ def movie_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def similarity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored_edges(spark, data_dir)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return factors.recommendation_coverage(user_top_recs(spark, data_dir), t.movie_factors, _movies(spark, data_dir))
@@ -421,7 +418,15 @@ def log_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_folder(spark, "rating_appends")
     _run(stream_jobs.start_rating_appends(_log_stream(spark, data_dir), f"{run}/ratings", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/ratings")
+    return stream_jobs.stored_ratings(spark, f"{run}/ratings")
+
+
+def live_rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings after the stream has added its events to them."""
+    run = fresh_folder(spark, "live_ratings")
+    overwrite_parquet(_t(spark, data_dir).ratings, f"{run}/ratings/base")
+    _run(stream_jobs.start_rating_appends(_log_stream(spark, data_dir), f"{run}/ratings", f"{run}/checkpoint"))
+    return stream_jobs.stored_ratings(spark, f"{run}/ratings")
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,10 +454,7 @@ def _user_state_run(spark, data_dir, score: bool):
     run = fresh_folder(spark, "realtime")
     state = stream_jobs.UserState(spark, f"{run}/state")
     state.seed(_cached(spark, data_dir), t.ratings)
-    edges = None
-    if score:
-        overwrite_parquet(_edges(spark, data_dir), f"{run}/edges")
-        edges = spark.read.parquet(f"{run}/edges")
+    edges = _stored_edges(spark, data_dir) if score else None
     _run(stream_jobs.start_realtime(_log_stream(spark, data_dir), state, f"{run}/checkpoint", edges))
     return state
 

@@ -126,3 +126,5 @@ STREAM_MONTHLY_COUNTS_SQL = f"""
 SELECT mid, count(*) AS count, CAST(strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS INT) AS yearmonth
 FROM ({RATING_EVENTS_SQL}) GROUP BY ALL
 """
+
+LIVE_RATING_TABLE_SQL = f"SELECT uid, mid, score, timestamp FROM ratings UNION ALL ({STREAM_APPEND_RATINGS_SQL})"

@@ -9,6 +9,8 @@ metadata log, and ``foreachBatch`` sinks write versions keyed by the batch id
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,8 @@ from reelrank.operators.realtime import (
     HISTORY_SIZE, candidate_evidence, newest_events, recs_for_users, score_candidates, top_unseen_similar,
 )
 from reelrank.sources.logs import MARKER, extract_log_payloads, rating_events, rejected_events
+from reelrank.sources.store import read_if_present
+from reelrank.sources.tables import RATINGS_SCHEMA
 from reelrank.streaming.state import BucketedStore, replace_rows, union_distinct
 
 DEFAULT_TRIGGER = "2 seconds"
@@ -59,13 +63,24 @@ def start_log_relay(records: DataFrame, target: str, checkpoint: str, key: str =
 
 def start_rating_appends(records: DataFrame, ratings_path: str, checkpoint: str,
                          trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Append every parsed rating event to the stored rating table, exactly once."""
+    """Append every parsed rating event to the stored rating table, exactly once.
+
+    Events go to the table's ``live`` folder, whose sink log names the committed
+    files; batch jobs keep their rows in ``base``.  ``stored_ratings`` reads both.
+    """
     events = rating_events(records).select("uid", "mid", "score", "timestamp")
-    writer = (events.writeStream.format("parquet").option("path", ratings_path)
+    writer = (events.writeStream.format("parquet").option("path", f"{ratings_path}/live")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger, available_now).start()
 
 
+def stored_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
+    """The rating table as batch jobs read it: stored rows and the events committed so far."""
+    parts = (read_if_present(lambda: spark.read.schema(RATINGS_SCHEMA).parquet(f"{ratings_path}/{part}"))
+             for part in ("base", "live"))
+    return reduce(DataFrame.unionAll, (p for p in parts if p is not None), spark.createDataFrame([], RATINGS_SCHEMA))
+
+
 def start_dead_letters(records: DataFrame, dead_letter_path: str, checkpoint: str,
                        trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Append marked records with an empty or unparseable payload to a dead-letter table."""
