@@ -6,6 +6,10 @@ group's dictionary.  The difference of the two compressed sizes per byte, and
 the compression ratio itself (junk often repeats), become a probability through
 a calibration on labelled texts the dictionaries have not seen.
 
+A text is compressed in pieces, each with the dictionary alone, and the sizes
+are added up.  In one stream the text's own history would replace the
+dictionary after a few kilobytes, and long texts would all look alike.
+
 Defined cases: null and empty texts count as the least compressible difference
 of zero, so they too get a score; without labels of both kinds every score is
 the share of good labels (or 0.5).
@@ -25,6 +29,8 @@ from reelrank.llm.calibration import Calibration
 
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
+#: A text is compressed in equal pieces of at most so many bytes.
+PIECE_BYTES = 4096
 
 
 class CompressionClassifier:
@@ -48,7 +54,8 @@ class CompressionClassifier:
         rows = []
         for text in texts:
             data = (text or "").encode("utf-8", "surrogatepass")
-            good, bad = (len(tool.compress(data)) for tool in tools)
+            parts = _pieces(data)
+            good, bad = (sum(len(tool.compress(part)) for part in parts) for tool in tools)
             size = max(len(data), 1)
             rows.append(((bad - good) / size, np.log(min(good, bad) / size)) if data else (0.0, 0.0))
         return np.array(rows, dtype=float).reshape(-1, 2)
@@ -59,6 +66,12 @@ class CompressionClassifier:
         return self.calibration(self.inputs(texts))
 
 
+def _pieces(data: bytes) -> list[bytes]:
+    count = -(-len(data) // PIECE_BYTES)
+    cuts = [len(data) * i // count for i in range(count + 1)] if count else []
+    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     """A trained dictionary; where the samples are too small to train on, their last bytes serve as one."""
     size = min(DICTIONARY_BYTES, max(256, sum(map(len, samples)) // 8))

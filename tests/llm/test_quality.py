@@ -28,6 +28,21 @@ def test_held_out_texts(model):
     assert np.mean((model(texts) >= 0.5) == np.array(labels)) >= 0.97
 
 
+def test_long_texts_are_judged_like_short_ones():
+    """Invented words, so many that a text repeats few of its own."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=7)) for _ in range(4000)]
+    prose, junk = words[:2000], words[2000:]
+
+    def text(good, size):
+        return " ".join(rng.choices(prose if good else junk, k=size))
+
+    labels = [i % 2 for i in range(40)]
+    short = CompressionClassifier([(text(i // 2 % 2, rng.randint(100, 300)), i // 2 % 2) for i in range(800)])
+    assert list(short([text(y, 200) for y in labels]) >= 0.5) == labels
+    assert list(short([text(y, 40_000) for y in labels]) >= 0.5) == labels
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, "a"), (2, "", "a"), (None, "the river " * 100_000, "a"), (4, "BUY now!!! $$$ click", None), (4, "x", "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, score string")
