@@ -370,12 +370,14 @@ def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "do
 
 def one_of_each_group(documents: DataFrame, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The documents, all columns kept, without those that a similar one with a smaller id stands for.
+    """The documents, all columns kept, without those that a similar one with a larger id stands for.
 
+    The largest id stays because line deduplication leaves a repeated line in the
+    largest id that holds it; dropping that document would lose the line's last copy.
     Rows that repeat an id count as one document.  Rows without an id cannot be
     told apart and all stay.
     """
     found = similar_documents(documents.where(F.col(id_col).isNotNull()), percent, id_col, text_col)
-    first = found.where("id = component_id").select(F.col("id").alias(id_col))
-    return (documents.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    last = found.groupBy("component_id").agg(F.max("id").alias(id_col)).select(id_col)
+    return (documents.join(last, id_col, "left_semi").dropDuplicates([id_col])
             .unionByName(documents.where(F.col(id_col).isNull())))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from reelrank.llm.line_dedup import without_repeated_lines
 from reelrank.llm.shingle_join import one_of_each_group, similar_documents
 
 
@@ -61,7 +62,18 @@ def test_one_of_each_group_stays(spark):
     documents = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, class string")
     kept = one_of_each_group(documents)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {least for _, least in _plain(rows).values()}
+    largest = {}
+    for i, (_, group) in _plain(rows).items():
+        largest[group] = max(i, largest.get(group, i))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(largest.values())
+
+
+def test_a_repeated_line_survives_line_and_document_deduplication(spark):
+    line = "this long line is repeated in every one of the documents"
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(200)) + "\n" + line) for i in range(2, 12)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = one_of_each_group(without_repeated_lines(documents).select("doc_id", "text")).collect()
+    assert len(kept) == 5 and [r.doc_id for r in kept if line in r.text] == [11]
 
 
 def test_repeated_and_missing_ids(spark):
@@ -70,7 +82,7 @@ def test_repeated_and_missing_ids(spark):
                                       "doc_id long, text string")
     found = sorted((r.id or 0, r.component_id) for r in similar_documents(documents).collect())
     assert found == [(0, 3), (3, 3), (5, 3), (5, 3), (9, 9)]
-    assert sorted(str(r.doc_id) for r in one_of_each_group(documents).collect()) == ["3", "9", "None"]
+    assert sorted(str(r.doc_id) for r in one_of_each_group(documents).collect()) == ["5", "9", "None"]
 
 
 def test_empty_table(spark):
