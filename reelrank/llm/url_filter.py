@@ -2,7 +2,8 @@
 
 The trees see lexical features only: lengths, path depth, digit share, character
 entropy, counts of query parameters, and how often labelled URLs under the same
-host suffix were blocked.  They are trained on a bounded sample of labelled URLs.
+host suffix were blocked.  The trees are trained on a bounded sample of labelled
+URLs; the blocked share of a host suffix counts every labelled URL.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path;
 no rule fits it and the trees judge its (empty) features.  Without any labelled
@@ -97,19 +98,20 @@ class UrlModel:
 
 def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "block", sample: int = 20_000,
                     rounds: int = 10, depth: int = 4) -> UrlModel:
-    """Fit on at most ``sample`` labelled URLs (1 = block), chosen by the URL's hash.
+    """Fit the trees on at most ``sample`` labelled URLs (1 = block), chosen by the URL's hash.
 
-    A URL's own label is left out of its suffix shares while training.  The
-    suffix table has at most two rows for each sampled URL, which bounds its size.
+    The suffix table counts all labelled URLs, so a host is known however few of
+    its URLs are in the sample.  A URL's own label is left out of its suffix
+    shares while training.
     """
-    chosen = staged(labelled.where(F.col(url_col).isNotNull() & F.col(label_col).isNotNull())
-                    .select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
-                    .orderBy(F.xxhash64("url"), "url").limit(sample), "labelled-urls")
-    base = chosen.agg(F.avg("label")).first()[0] or 0.0
+    known_urls = (labelled.where(F.col(url_col).isNotNull() & F.col(label_col).isNotNull())
+                  .select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label")))
+    chosen = staged(known_urls.orderBy(F.xxhash64("url"), "url").limit(sample), "labelled-urls")
     rows = lexical_features(chosen)
-    suffixes = staged(rows.select("label", F.explode(F.create_map(
+    suffixes = staged(lexical_features(known_urls).select("label", F.explode(F.create_map(
         F.lit("suffix2"), F.col("suffix2"), F.lit("suffix3"), F.col("suffix3"))).alias("level", "suffix"))
         .groupBy("level", "suffix").agg(F.count("*").alias("seen"), F.sum("label").alias("blocked")), "url-suffixes")
+    base = suffixes.where("level = 'suffix2'").agg(F.try_divide(F.sum("blocked"), F.sum("seen"))).first()[0] or 0.0
     for level in ("suffix2", "suffix3"):
         known = suffixes.where(F.col("level") == level).select(F.col("suffix").alias(level), "seen", "blocked")
         rows = rows.join(known, level).withColumns({

@@ -48,6 +48,14 @@ def test_unseen_addresses_are_told_apart(spark, labelled):
     assert found == {1: "block", 2: "allow"}
 
 
+def test_hosts_outside_the_sample_are_known(spark):
+    """Invented hosts of one shape, so that only their own record tells them apart."""
+    rows = [(host * 10 + i, f"http://site{host}.com/page{i}", host * 7919 % 1000 % 2) for host in range(100, 400) for i in range(10)]
+    urls = spark.createDataFrame(rows, "page_id long, url string, block int")
+    found = judge_urls(urls, {}, train_url_model(urls, sample=300)).select("block", "verdict").collect()
+    assert sum((r.verdict == "block") == (r.block == 1) for r in found) == len(rows)
+
+
 def test_without_labels_and_without_urls(spark, labelled):
     urls = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert judge_urls(urls, RULES, train_url_model(labelled.limit(0))).first().verdict == "allow"
