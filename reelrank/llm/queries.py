@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, exact_dedup, html_text, line_dedup, mixing, quality, shingle_join, toxicity, url_filter
+from reelrank.llm import (
+    decontamination, exact_dedup, hard_negatives, html_text, line_dedup, mixing, permutation_index, quality,
+    shingle_join, toxicity, url_filter, whitening,
+)
 from reelrank.llm.common import in_fold, labelled_sample, read_table, sample_by_class
 from reelrank.llm.language import LanguageModel, identify_languages, read_pieces
 from reelrank.llm.quality import score_texts
@@ -100,3 +103,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = html_text.main_text(read_table(spark, data_dir, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its eight main whitened components."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    whole = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", lambda c: F.abs(c) < 2.0**40))
+    return whitening.whiten(whole.select("vec_id", steps.alias("vec")), components=8).withColumnRenamed("id", "vec_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    found = permutation_index.nearest_rows(read_table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, k=10,
+                                           vec_col="embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh carries a wrong label, as noisy data does."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    whole = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", lambda c: F.abs(c) < 2.0**18))
+    return hard_negatives.hard_negatives(whole.select("vec_id", label.alias("label"), steps.alias("vec")), F.col("id") % 50 == 0)
