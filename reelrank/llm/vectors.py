@@ -36,7 +36,7 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def vector_sample(vectors: DataFrame, rows: int) -> np.ndarray:
     """At most ``rows`` different vectors, picked by the hash of their ids, for fitting an index."""
     picked = vectors.sort(F.xxhash64("id"), "id").select("vec").limit(rows).collect()
-    return np.unique(np.array([r["vec"] for r in picked], dtype=float).reshape(len(picked), -1), axis=0)
+    return np.unique(np.array([r["vec"] for r in picked], dtype=float), axis=0) if picked else np.zeros((0, 0))
 
 
 def far_apart(sample: np.ndarray, count: int) -> np.ndarray:
