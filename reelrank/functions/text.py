@@ -56,3 +56,12 @@ def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
     computed once and then referenced.
     """
     return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case, character by character.
+
+    Two capitals do not map to one fixed letter in Spark's ``lower``: a sigma at the
+    end of a word and a dotted I.  They are mapped beforehand.
+    """
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))

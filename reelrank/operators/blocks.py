@@ -42,51 +42,60 @@ TOPK_SCHEMA = T.StructType([
 ])
 
 
-def block_top_k(users: DataFrame, items: DataFrame, k: int,
-                extra_col: str | None = None,
+def block_top_k(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None,
                 user_block_size: int = 1024, item_block_size: int = 2048) -> DataFrame:
     """Exact top-k items per user by dot product, as (uid, rid, r) rows.
 
-    ``users`` has (id, features[, extra]); ``items`` has (id, features).  When
-    ``extra_col`` names an integer column of ``users``, each user keeps
-    ``k + extra`` items per block (used to leave room for items removed later,
-    such as already-rated movies).  Ties order by rid ascending.  The result
-    holds at most that many rows per user and item block; callers re-rank.
+    ``users`` and ``items`` have (id, features).  Pairs of ``seen`` (uid, rid) are left
+    out before the limit: each goes to the one group where its user meets its item, and
+    is masked there.  Ties order by rid ascending.  The result holds at most k rows per
+    user and item block; callers re-rank.
     """
     n_users, n_items = users.count(), items.count()
     ub, ib = _block_count(n_users, user_block_size), _block_count(n_items, item_block_size)
-    extra = F.col(extra_col).cast("long") if extra_col else F.lit(0).cast("long")
-    user_rows = users.select(
-        F.lit(0).alias("side"), F.col("id"), F.col("features"), extra.alias("extra"),
-        _block_of("id", ub, 17).alias("ublock"),
+    no_item, no_features = F.lit(None).cast("long").alias("item"), F.lit(None).cast("array<double>").alias("features")
+    rows = users.select(
+        F.lit(0).alias("side"), F.col("id"), no_item, F.col("features"), _block_of("id", ub, 17).alias("ublock"),
         F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("iblock"))
-    item_rows = items.select(
-        F.lit(1).alias("side"), F.col("id"), F.col("features"), F.lit(0).cast("long").alias("extra"),
-        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"),
-        _block_of("id", ib, 29).alias("iblock"))
+    rows = rows.unionByName(items.select(
+        F.lit(1).alias("side"), F.col("id"), no_item, F.col("features"),
+        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"), _block_of("id", ib, 29).alias("iblock")))
+    if seen is not None:
+        rows = rows.unionByName(seen.select(
+            F.lit(2).alias("side"), F.col("uid").alias("id"), F.col("rid").alias("item"), no_features,
+            _block_of("uid", ub, 17).alias("ublock"), _block_of("rid", ib, 29).alias("iblock")))
 
     def score_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        u = pdf[pdf["side"] == 0]
-        m = pdf[pdf["side"] == 1].sort_values("id", kind="stable")
+        u, m = (pdf[pdf["side"] == side].sort_values("id", kind="stable") for side in (0, 1))
         if len(u) == 0 or len(m) == 0:
             return pd.DataFrame({"uid": [], "rid": [], "r": []})
+        uids, rids = u["id"].to_numpy(), m["id"].to_numpy()
         scores = _matrix(u["features"]) @ _matrix(m["features"]).T
-        rids = m["id"].to_numpy()
-        # Stable sort on -score keeps rid ascending among equal scores.
-        order = np.argsort(-scores, axis=1, kind="stable")
-        keep = np.minimum(k + u["extra"].to_numpy(), len(rids))
-        out_u, out_r, out_s = [], [], []
-        for row, (uid, n) in enumerate(zip(u["id"].to_numpy(), keep)):
-            cols = order[row, :n]
-            out_u.append(np.full(n, uid))
-            out_r.append(rids[cols])
-            out_s.append(scores[row, cols])
-        return pd.DataFrame({"uid": np.concatenate(out_u), "rid": np.concatenate(out_r),
-                             "r": np.concatenate(out_s)})
-
-    return (user_rows.unionByName(item_rows)
-            .groupBy("ublock", "iblock")
-            .applyInPandas(score_block, TOPK_SCHEMA))
+        known = pdf[pdf["side"] == 2]
+        row, has_row = _places(uids, known["id"].to_numpy())
+        col, has_col = _places(rids, known["item"].to_numpy())
+        scores[row[has_row & has_col], col[has_row & has_col]] = -np.inf
+        row, col = _best_columns(scores, k)
+        return pd.DataFrame({"uid": uids[row], "rid": rids[col], "r": scores[row, col]})
+
+    return rows.groupBy("ublock", "iblock").applyInPandas(score_block, TOPK_SCHEMA)
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id stands in the sorted ``ids``, and whether it is there."""
+    at = np.minimum(np.searchsorted(ids, wanted.astype(ids.dtype)), len(ids) - 1)
+    return at, ids[at] == wanted
+
+
+def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, columns) of each row's k greatest scores above minus infinity; of equal ones the first columns."""
+    if scores.shape[1] > k:
+        least = np.partition(scores, -k, axis=1)[:, [-k]]
+        above, equal = scores > least, scores == least
+        chosen = above | (equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    else:
+        chosen = np.ones(scores.shape, dtype=bool)
+    return np.nonzero(chosen & (scores > -np.inf))
 
 
 PAIRS_SCHEMA = T.StructType([

@@ -61,29 +61,19 @@ def user_top_recs(ratings: DataFrame, movies: DataFrame, user_factors: DataFrame
     movies in NumPy, each keeps its top k, and a final window ranks the
     per-block survivors (at most k per movie block).
     """
-    users = rating_users(user_factors, ratings)
-    items = candidate_movies(movie_factors, movies)
-    survivors = block_top_k(users, items, k)
-    return top_k(survivors, ["uid"], [F.desc("r"), F.asc("rid")], k).select("uid", "rid", "r", "rank")
+    return top_recs(rating_users(user_factors, ratings), candidate_movies(movie_factors, movies), k)
 
 
 def user_top_recs_unseen(ratings: DataFrame, movies: DataFrame, user_factors: DataFrame,
                          movie_factors: DataFrame, k: int = 20) -> DataFrame:
-    """As ``user_top_recs`` but without movies the user has any rating row for.
+    """As ``user_top_recs`` but without movies the user has any rating row for."""
+    return top_recs(rating_users(user_factors, ratings), candidate_movies(movie_factors, movies), k, ratings)
 
-    Each block keeps k plus the user's number of rated candidates, which is
-    enough for the k best unseen ones to survive; seen movies are then removed
-    by an anti join and the rest re-ranked.
-    """
-    items = candidate_movies(movie_factors, movies)
-    seen = ratings.select("uid", F.col("mid").alias("rid")).distinct()
-    seen_candidates = (seen.join(items.select(F.col("id").alias("rid")), "rid", "left_semi")
-                       .groupBy("uid").agg(F.count(F.lit(1)).alias("seen")))
-    users = (rating_users(user_factors, ratings)
-             .join(seen_candidates.withColumnRenamed("uid", "id"), "id", "left")
-             .select("id", "features", F.coalesce("seen", F.lit(0)).alias("seen")))
-    survivors = block_top_k(users, items, k, extra_col="seen").join(seen, ["uid", "rid"], "left_anti")
-    return top_k(survivors, ["uid"], [F.desc("r"), F.asc("rid")], k).select("uid", "rid", "r", "rank")
+
+def top_recs(users: DataFrame, items: DataFrame, k: int = 20, seen: DataFrame | None = None) -> DataFrame:
+    """(uid, rid, r, rank): each user's k best items by dot product, without its ``seen`` (uid, mid) pairs."""
+    pairs = None if seen is None else seen.select("uid", F.col("mid").alias("rid")).distinct()
+    return top_k(block_top_k(users, items, k, pairs), ["uid"], [F.desc("r"), F.asc("rid")], k).select("uid", "rid", "r", "rank")
 
 
 def user_recs_lists(top: DataFrame) -> DataFrame:
@@ -91,6 +81,13 @@ def user_recs_lists(top: DataFrame) -> DataFrame:
     return nest_recs(top, "uid")
 
 
+def lists_for_all(users: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per distinct uid of ``users``: its list, or an empty one."""
+    empty = F.array().cast("array<struct<rid:bigint,r:double>>")
+    return (users.select("uid").distinct().join(lists, "uid", "left")
+            .select("uid", F.coalesce(F.col("recs"), empty).alias("recs")))
+
+
 def item_similarity(movie_factors: DataFrame, min_sim: float = 0.6) -> DataFrame:
     """Ordered pairs of different movies with cosine strictly above ``min_sim``."""
     return block_cosine_pairs(movie_factors.select("id", "features"), min_sim)

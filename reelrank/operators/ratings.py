@@ -28,27 +28,16 @@ def _newest_key(source_rank=None):
     return F.struct(*parts)
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
+def latest_ratings(ratings: DataFrame, write: str | None = None) -> DataFrame:
     """Each (uid, mid)'s newest row, collapsing repeats and re-ratings.
 
-    ``max`` over a struct key is a partial aggregate: a hot user or movie is
-    combined map-side and never gathered whole in one task.
+    Of rows with the same time, those of a later ``write`` (the number of the load
+    that brought them, if given) come first, then the higher score.  ``max`` over a
+    struct key is a partial aggregate: a hot user or movie is combined map-side and
+    never gathered whole in one task.
     """
     best = ratings.groupBy("uid", "mid").agg(
-        F.max(F.struct(_newest_key().alias("k"), F.col("score").alias("score"),
-                       F.col("timestamp").alias("timestamp"))).alias("b"))
-    return best.select("uid", "mid", F.col("b.score").alias("score"), F.col("b.timestamp").alias("timestamp"))
-
-
-def merge_rating_drop(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert new ratings into stored ones, keeping the newest per (uid, mid).
-
-    Ties on timestamp go to the new row, then to the higher score.
-    """
-    both = (stored.select(*RATING_COLUMNS).withColumn("_src", F.lit(0))
-            .unionByName(new.select(*RATING_COLUMNS).withColumn("_src", F.lit(1))))
-    best = both.groupBy("uid", "mid").agg(
-        F.max(F.struct(_newest_key(F.col("_src")).alias("k"), F.col("score").alias("score"),
+        F.max(F.struct(_newest_key(F.col(write) if write else None).alias("k"), F.col("score").alias("score"),
                        F.col("timestamp").alias("timestamp"))).alias("b"))
     return best.select("uid", "mid", F.col("b.score").alias("score"), F.col("b.timestamp").alias("timestamp"))
 

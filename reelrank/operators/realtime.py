@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import nest_recs, top_k
-from reelrank.operators.factors import ITEM_SIMILARITY_SQL
+from reelrank.operators.factors import ITEM_SIMILARITY_SQL, lists_for_all
 from reelrank.sources.history import IMPORT_RECENT_RATINGS_SQL
 from reelrank.sources.logs import RATING_EVENTS_SQL
 
@@ -108,10 +108,7 @@ def score_candidates(evidence: DataFrame, like_above: float = LIKE_ABOVE) -> Dat
 
 def recs_for_users(users: DataFrame, scored: DataFrame) -> DataFrame:
     """One row per user with its scored list, r desc then rid asc; empty when nothing scored."""
-    lists = nest_recs(scored, "uid")
-    empty = F.array().cast("array<struct<rid:bigint,r:double>>")
-    return (users.select("uid").distinct().join(lists, "uid", "left")
-            .select("uid", F.coalesce(F.col("recs"), empty).alias("recs")))
+    return lists_for_all(users, nest_recs(scored, "uid"))
 
 
 def realtime_recs(events: DataFrame, cached: DataFrame, stored_seen: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ table: a lost executor recomputes from the table, not from the raw drops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import als, catalog, factors, popularity
+from reelrank.operators.fold_in import fold_in_users
 from reelrank.operators.ratings import training_triples
 from reelrank.sources import text_drops
-from reelrank.sources.store import overwrite_parquet, write_clustered
+from reelrank.sources.store import KeyedTable, fresh_folder, overwrite_parquet, write_clustered, written
 from reelrank.sources.text_drops import (
     LOAD_MOVIES_SQL, LOAD_RATINGS_SQL, LOAD_TAGS_SQL, QUARANTINE_BAD_LINES_SQL,
 )
+from reelrank.streaming import jobs as stream_jobs
 
 
 def _manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -87,12 +91,58 @@ def offline_recommendation_job(spark: SparkSession, ratings: DataFrame, movies:
     items = spark.read.parquet(f"{store}/movie_factors")
     scored = ratings.where(F.col("score").isNotNull())
     top = factors.user_top_recs(scored, movies, users, items, k)
-    overwrite_parquet(factors.user_recs_lists(top), f"{store}/user_recs")
+    overwrite_parquet(factors.lists_for_all(scored, factors.user_recs_lists(top)), f"{store}/user_recs")
     edges = factors.item_similarity(items, min_sim)
     overwrite_parquet(factors.movie_neighbour_lists(edges), f"{store}/movie_recs")
     return spark.read.parquet(f"{store}/user_recs")
 
 
+def fold_in_users_job(ratings: DataFrame, events: DataFrame, movies: DataFrame, movie_factors: DataFrame,
+                      stored: KeyedTable, reg: float = 0.01, k: int = 20) -> DataFrame:
+    """Fit the vectors of all users with events anew, store them, and return these users' top k movies.
+
+    ``stored`` holds the user vectors (id, features); only the fitted users' rows are
+    written, all others stay as they are.
+    """
+    rows = training_triples(ratings).unionByName(events.select("uid", "mid", "score"))
+    active = rows.join(events.select("uid").distinct(), "uid", "left_semi")
+    fitted = written(fold_in_users(active, movie_factors, reg).select("id", "features"), "fitted-users")
+    stored.put(fitted, f"fold-in-{uuid.uuid4().hex}")
+    return factors.top_recs(fitted, factors.candidate_movies(movie_factors, movies), k)
+
+
+def served_lists_job(store: str, lists: DataFrame) -> DataFrame:
+    """Replace the stored lists that users are shown."""
+    overwrite_parquet(lists, f"{store}/served_lists")
+    return lists.sparkSession.read.parquet(f"{store}/served_lists")
+
+
+def full_refresh_job(spark: SparkSession, movie_path: str, rating_path: str, tag_path: str, records: DataFrame,
+                     cached: DataFrame, store: str) -> DataFrame:
+    """Everything from text files to live lists, each stage on the tables that earlier ones stored.
+
+    ``records`` is the log and ``cached`` the decoded history lists, both as streams.
+    All tables under ``store`` are replaced.  Returns their names and row counts; the
+    movies' neighbour lists are stored but not listed, as their number depends on training.
+    """
+    drops = (text_drops.read_drop(spark, path) for path in (movie_path, rating_path, tag_path))
+    manifest = ingest_job(spark, *drops, store)
+    ratings, movies = (spark.read.parquet(f"{store}/{name}") for name in ("ratings", "movies"))
+    manifest = manifest.unionByName(statistics_job(spark, ratings, movies, store))
+    lists = offline_recommendation_job(spark, ratings, movies, store)
+
+    run = fresh_folder(spark, "refresh")
+    edges = factors.similarity_edges(spark.read.parquet(f"{store}/movie_recs")).persist()
+    live = stream_jobs.UserTables(spark, run)
+    stream_jobs.start_realtime(records, live, f"{run}/checkpoint", edges, cached,
+                               spark.readStream.schema(ratings.schema).parquet(f"{store}/ratings"),
+                               available_now=True).awaitTermination()
+    edges.unpersist()
+    overwrite_parquet(live.recs.read(), f"{store}/stream_recs")
+    counts = [("user_recs", lists.count()), ("stream_recs", spark.read.parquet(f"{store}/stream_recs").count())]
+    return manifest.unionByName(_manifest(spark, counts))
+
+
 def als_tuning_job(spark: SparkSession, ratings: DataFrame, store: str) -> DataFrame:
     """Run the grid search, record the whole grid, return the best point."""
     grid = als.als_grid_search(training_triples(ratings))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.time import epoch_seconds_utc
-from reelrank.operators import als, approx, catalog, factors, popularity, ratings as rating_ops, realtime, replay
+from reelrank.operators import als, approx, catalog, factors, popularity, ratings as rating_ops, realtime, replay, serving, text_neighbours
 from reelrank.plans import jobs
 from reelrank.sources import history, logs, text_drops
-from reelrank.sources.store import VersionedTable, fresh_folder, overwrite_parquet
+from reelrank.sources.store import KeyedTable, fresh_folder, overwrite_parquet, written
 from reelrank.sources.tables import Tables, stream_path
 from reelrank.streaming import jobs as stream_jobs
-from reelrank.streaming.sources import read_log_stream
+from reelrank.streaming.sources import read_log_stream, read_table_stream
 
 # Validation split of the held-out model check, and the cut of the upsert check.
 VALIDATION_FROM = epoch_seconds_utc(2024, 1, 1)
@@ -109,12 +109,13 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rating_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings with a new drop: only the drop is written, and readers take each pair's newest rating."""
     t = _t(spark, data_dir)
-    table = VersionedTable(spark, fresh_folder(spark, "ratings"))
-    table.replace(t.ratings)
-    merged = rating_ops.merge_rating_drop(table.read(), text_drops.load_ratings(t.rating_lines))
-    table.replace(merged)
-    return table.read()
+    table = KeyedTable(spark, fresh_folder(spark, "ratings"), "uid", "mid")
+    table.put(t.ratings, "stored", whole=True)
+    for _ in range(2):  # a drop that is loaded again changes nothing
+        table.put(text_drops.load_ratings(t.rating_lines), "drop")
+    return rating_ops.latest_ratings(table.rows(), "_write")
 
 
 # -- rating table checks ----------------------------------------------------------
@@ -295,6 +296,51 @@ def offline_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                            fresh_folder(spark, "offline"))
 
 
+def als_holdout_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _t(spark, data_dir).ratings.where(F.col("score").isNotNull())
+    return als.holdout_grid(scored, VALIDATION_FROM)
+
+
+def fold_in_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh vectors and top lists for users in the log, next to the saved model's other users."""
+    t = _t(spark, data_dir)
+    stored = KeyedTable(spark, fresh_folder(spark, "user_factors"), "id")
+    stored.put(t.user_factors, "trained", whole=True)
+    return jobs.fold_in_users_job(t.ratings, _events(spark, data_dir), _movies(spark, data_dir), t.movie_factors, stored)
+
+
+def cold_start_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_neighbours.cold_start_neighbours(_documents(spark, data_dir), _t(spark, data_dir).ratings)
+
+
+def new_movie_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The never-rated movies that each user may like best, by the vectors of the movies most like them."""
+    t = _t(spark, data_dir)
+    vectors = text_neighbours.new_movie_vectors(cold_start_neighbours(spark, data_dir), t.movie_factors)
+    return factors.top_recs(t.user_factors, written(vectors, "new-movie-vectors"))
+
+
+def ranking_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return serving.ranking_quality(t.ratings, _movies(spark, data_dir), t.user_factors, t.movie_factors, VALIDATION_FROM)
+
+
+def served_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the list each user is shown: live, offline or most rated."""
+    t = _t(spark, data_dir)
+    events = written(_events(spark, data_dir).select("uid", "mid", "score", "timestamp"), "events")
+    seen = written(t.ratings.select("uid", "mid").unionByName(events.select("uid", "mid")).distinct(), "seen")
+    users = seen.select("uid").unionByName(_cached(spark, data_dir).select("uid"))
+    lists = serving.served_lists(users, realtime_recommendation_stream(spark, data_dir), t.user_factors, t.movie_factors,
+                                 seen, t.ratings, _movies(spark, data_dir))
+    return jobs.served_lists_job(fresh_folder(spark, "serving"), lists)
+
+
+def explained_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.explained_lists(served_lists_job(spark, data_dir), _t(spark, data_dir).ratings,
+                                   _events(spark, data_dir), _stored_edges(spark, data_dir))
+
+
 # -- approximate summaries ------------------------------------------------------------
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,10 +435,10 @@ def upsert_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     old = realtime.realtime_recs(events.where(cut), cached, t.ratings, edges)
     active = events.where(~cut).select("uid").distinct()
     batch = realtime.realtime_recs(events, cached, t.ratings, edges).join(active, "uid", "left_semi")
-    table = VersionedTable(spark, fresh_folder(spark, "stream_recs"))
-    table.replace(old)
+    table = KeyedTable(spark, fresh_folder(spark, "stream_recs"), "uid")
+    table.put(old, "before")
     for _ in range(2):  # a batch that is delivered again leaves the table as it is
-        table.upsert(batch, "uid", batch_id=0)
+        table.put(batch, "after")
     return table.read()
 
 
@@ -435,43 +481,50 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/dead_letters")
 
 
-def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _movie_counts(spark, data_dir, *keys) -> DataFrame:
     run = fresh_folder(spark, "live_counts")
-    store = stream_jobs.counts_store(spark, f"{run}/counts")
-    _run(stream_jobs.start_movie_counts(_log_stream(spark, data_dir), store, f"{run}/checkpoint"))
-    return store.read().select("mid", "count")
+    table = KeyedTable(spark, f"{run}/counts", *keys)
+    _run(stream_jobs.start_movie_counts(_log_stream(spark, data_dir), table, f"{run}/checkpoint", monthly="yearmonth" in keys))
+    return table.read()
+
+
+def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _movie_counts(spark, data_dir, "mid").select("mid", "count")
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = fresh_folder(spark, "live_monthly_counts")
-    store = stream_jobs.counts_store(spark, f"{run}/counts", monthly=True)
-    _run(stream_jobs.start_movie_counts(_log_stream(spark, data_dir), store, f"{run}/checkpoint", monthly=True))
-    return store.read().select("mid", "count", "yearmonth")
+    return _movie_counts(spark, data_dir, "yearmonth", "mid").select("mid", "count", "yearmonth")
 
 
-def _user_state_run(spark, data_dir, score: bool):
-    t = _t(spark, data_dir)
+def _user_tables(spark, data_dir, score: bool) -> stream_jobs.UserTables:
+    """Run the recommender over the whole log, on top of the cached lists and the stored ratings."""
     run = fresh_folder(spark, "realtime")
-    state = stream_jobs.UserState(spark, f"{run}/state")
-    state.seed(_cached(spark, data_dir), t.ratings)
-    edges = _stored_edges(spark, data_dir) if score else None
-    _run(stream_jobs.start_realtime(_log_stream(spark, data_dir), state, f"{run}/checkpoint", edges))
-    return state
+    tables = stream_jobs.UserTables(spark, run)
+    cached = history.import_recent_ratings(read_table_stream(spark, data_dir, "history_lists"))
+    edges = _stored_edges(spark, data_dir).persist() if score else None
+    try:
+        _run(stream_jobs.start_realtime(_log_stream(spark, data_dir), tables, f"{run}/checkpoint", edges, cached,
+                                        read_table_stream(spark, data_dir, "ratings")))
+    finally:
+        if edges is not None:
+            edges.unpersist()
+    return tables
 
 
 def update_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _user_state_run(spark, data_dir, score=False).history_view()
+    return _user_tables(spark, data_dir, score=False).history_view()
 
 
 def seen_movies_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _user_state_run(spark, data_dir, score=False).seen.read()
+    run = fresh_folder(spark, "seen")
+    _run(stream_jobs.start_seen_movies(_log_stream(spark, data_dir), read_table_stream(spark, data_dir, "ratings"),
+                                       f"{run}/seen", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/seen")
 
 
 def realtime_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _user_state_run(spark, data_dir, score=True)
-    return state.recs.read().select("uid", F.col("recs_list").alias("recs"))
+    return _user_tables(spark, data_dir, score=True).recs.read().select("uid", F.col("recs_list").alias("recs"))
 
 
 def format_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _user_state_run(spark, data_dir, score=True)
-    return state.recs.read().select("uid", "recs")
+    return _user_tables(spark, data_dir, score=True).recs.read().select("uid", "recs")

@@ -4,9 +4,7 @@
 (or an explicit ``reelrank.store.root`` setting).  Jobs write their tables
 under a store root given by the caller.
 
-``VersionedTable`` replaces a table in one commit: each write goes to a new
-version folder, and then one new commit file names it.  Commit files are never
-changed or removed, so readers see the old or the new table, never a mix.
+``KeyedTable`` keeps tables that small batches change.
 """
 
 from __future__ import annotations
@@ -54,6 +52,13 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder and read it back, for results that several later steps use."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_clustered(df: DataFrame, path: str, keys, files: int | None = None) -> None:
     """Write a table range-partitioned and sorted by ``keys``.
 
@@ -75,46 +80,58 @@ def checkpoint_cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class VersionedTable:
-    """A table replaced by writing a new version and then a commit file that names it."""
+class KeyedTable:
+    """A table changed by writing only the changed rows, as plain Parquet.
+
+    Every write has a folder of its own and then a line in ``finished``, which numbers
+    it; ``read`` takes the newest row of each key from the finished writes.  A small
+    change thus costs its own rows only, and readers never see a part of a write.
+    ``run`` names the writer (a stream gives its query id) and ``batch`` its write: one
+    that is delivered again changes nothing, and a new run never touches the files of
+    another.  A table has one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    ``whole`` marks a write that replaces all earlier ones.  ``compact`` makes one now
+    and then, so that reading stays cheap.
+    """
 
-    def _commits(self) -> DataFrame | None:
-        return read_if_present(lambda: self.spark.read.schema("number long, version string").json(f"{self.path}/commits"))
+    def __init__(self, spark: SparkSession, path: str, *keys: str):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+
+    def _finished(self) -> list:
+        """(number, run, batch, whole) of the writes since the last whole one, oldest first."""
+        log = read_if_present(lambda: self.spark.read.schema("number long, run string, batch long, whole boolean")
+                              .json(f"{self.path}/finished"))
+        if log is None:
+            return []
+        start = F.lit(log.where("whole").agg(F.max("number")).first()[0] or 0)
+        return log.where(F.col("number") >= start).sort("number").collect()
+
+    def put(self, rows: DataFrame, run: str, batch: int = 0, whole: bool = False) -> None:
+        """Write ``rows`` unless this batch of this run is finished already.  ``read`` expects one row for each key."""
+        finished = self._finished()
+        if any((w["run"], w["batch"]) == (run, batch) for w in finished):
+            return
+        number = finished[-1]["number"] + 1 if finished else 1
+        rows.withColumn("_write", F.lit(number)).write.mode("overwrite").parquet(self._folder(run, batch))
+        (self.spark.createDataFrame([(number, run, batch, whole)], "number long, run string, batch long, whole boolean")
+         .coalesce(1).write.mode("append").json(f"{self.path}/finished"))
 
-    def _newest(self) -> tuple[int, str | None]:
-        commits = self._commits()
-        newest = commits and commits.agg(F.max(F.struct("number", "version")).alias("c")).first()["c"]
-        return tuple(newest) if newest else (0, None)
+    def _folder(self, run: str, batch: int) -> str:
+        return f"{self.path}/rows/run={run}/batch={batch}"
 
-    def current_version(self) -> str | None:
-        return self._newest()[1]
+    def rows(self) -> DataFrame | None:
+        """All rows of the finished writes, with the number of their write in ``_write``; None before the first."""
+        folders = [self._folder(w["run"], w["batch"]) for w in self._finished()]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{version}")
-
-    def replace(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new version, then commit it."""
-        version = version or f"v-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(f"{self.path}/{version}")
-        self.spark.createDataFrame([(self._newest()[0] + 1, version)], "number long, version string") \
-            .coalesce(1).write.mode("append").json(f"{self.path}/commits")
-        return version
-
-    def upsert(self, rows: DataFrame, key: str, batch_id: int) -> None:
-        """Replace the rows of every key in ``rows``; a batch id that is already committed changes nothing."""
-        version, commits = f"batch-{batch_id}", self._commits()
-        if commits is not None and not commits.where(F.col("version") == version).isEmpty():
-            return
-        incoming = f"{self.path}/incoming-{batch_id}"
-        rows.write.mode("overwrite").parquet(incoming)  # computed once, read twice
-        new = self.spark.read.schema(rows.schema).parquet(incoming)
-        if self.current_version() is not None:
-            new = self.read().join(new.select(key), key, "left_anti").unionByName(new)
-        self.replace(new, version)
+        """The newest row of each key."""
+        rows = self.rows()
+        if rows is None:
+            raise FileNotFoundError(f"nothing was written to {self.path} yet")
+        columns = [c for c in rows.columns if c != "_write"]
+        newest = F.max_by(F.struct(*columns), "_write").alias("row")
+        return rows.groupBy(*(F.col(k).alias(f"_{k}") for k in self.keys)).agg(newest).select("row.*")
+
+    def compact(self) -> None:
+        self.put(self.read(), f"compacted-{uuid.uuid4().hex}", whole=True)

@@ -1,13 +1,13 @@
 """Parsers for the three headerless text drops: catalogue, ratings and tags.
 
-A drop is a DataFrame with one ``line`` per row.  Each parser returns the typed
+A drop is a DataFrame with one ``line`` per row; ``read_drop`` makes one of text files.  Each parser returns the typed
 rows of the well-formed lines; ``rejected_*`` returns the others with a
 reason, so that accepted plus rejected always equals the drop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import evaluate_once, field, parse_double, parse_long, split_fields, trim_control
@@ -16,6 +16,11 @@ MOVIE_COLUMNS = ("name", "descri", "timelong", "issue", "shoot", "language",
                  "genres", "actors", "directors")
 
 
+def read_drop(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a drop's text files; LF, CR and CRLF end a line."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def _with_movie_fields(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"), r"\^")
     return evaluate_once(

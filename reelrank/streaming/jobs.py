@@ -1,10 +1,9 @@
 """Streaming jobs: relay, live appends, dead letters, live counts and the
 real-time recommender.
 
-Every job takes a streaming DataFrame of log records, writes with a
-checkpoint, and is exactly-once per record: file sinks commit through their
-metadata log, and ``foreachBatch`` sinks write versions keyed by the batch id
-(see ``state.BucketedStore``), so a replayed batch rewrites the same rows.
+Every job takes a streaming DataFrame of log records and writes with a checkpoint.
+Results are exactly-once: file sinks commit through their metadata log, and keyed
+results are written once for each batch of a query (see ``KeyedTable``).
 """
 
 from __future__ import annotations
@@ -13,19 +12,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.formats import recs_text
 from reelrank.functions.time import year_month
-from reelrank.operators.ranking import top_k
-from reelrank.operators.realtime import (
-    HISTORY_SIZE, candidate_evidence, newest_events, recs_for_users, score_candidates, top_unseen_similar,
-)
+from reelrank.operators.realtime import candidate_evidence, recs_for_users, score_candidates, top_unseen_similar
 from reelrank.sources.logs import MARKER, extract_log_payloads, rating_events, rejected_events
-from reelrank.sources.store import read_if_present
+from reelrank.sources.store import KeyedTable, read_if_present
 from reelrank.sources.tables import RATINGS_SCHEMA
-from reelrank.streaming.state import BucketedStore, replace_rows, union_distinct
+from reelrank.streaming.state import user_changes
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -90,143 +85,89 @@ def start_dead_letters(records: DataFrame, dead_letter_path: str, checkpoint: st
     return _trigger(writer, trigger, available_now).start()
 
 
-# -- live counts ---------------------------------------------------------------
+# -- keyed results -------------------------------------------------------------
 
-COUNTS_SCHEMA = T.StructType([T.StructField("mid", T.LongType()), T.StructField("count", T.LongType())])
-MONTHLY_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("mid", T.LongType()),
-                               T.StructField("count", T.LongType()), T.StructField("yearmonth", T.IntegerType())])
+def run_id(batch: DataFrame) -> str:
+    """The id of the streaming query that delivers ``batch``: kept over restarts, new for a new checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def counts_store(spark: SparkSession, root: str, monthly: bool = False, buckets: int = 16) -> BucketedStore:
-    if monthly:
-        return BucketedStore(spark, root, "key", MONTHLY_SCHEMA, buckets)
-    return BucketedStore(spark, root, "mid", COUNTS_SCHEMA, buckets)
-
-
-def start_movie_counts(records: DataFrame, store: BucketedStore, checkpoint: str, monthly: bool = False,
+def start_movie_counts(records: DataFrame, table: KeyedTable, checkpoint: str, monthly: bool = False,
                        trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Running event counts per movie (or per month and movie of the event time).
 
-    A stateful streaming aggregation keeps the totals in the checkpointed
-    state store; in update mode each micro-batch emits the keys it changed,
-    and the sink replaces those keys in a keyed result table.  No watermark:
-    late events count in their own month.
+    The totals live in the stream's state store; each micro-batch gives the keys it
+    changed, and only these are written.  No watermark: late events count in their
+    own month.  ``table`` is keyed by mid, or by yearmonth and mid.
     """
     events = rating_events(records)
     if monthly:
-        counts = (events.withColumn("yearmonth", year_month(F.col("timestamp")))
-                  .groupBy("yearmonth", "mid").agg(F.count(F.lit(1)).alias("count"))
-                  .withColumn("key", F.concat_ws(":", F.col("yearmonth").cast("string"), F.col("mid").cast("string"))))
-    else:
-        counts = events.groupBy("mid").agg(F.count(F.lit(1)).alias("count"))
-    merge = replace_rows(store.key)
+        events = events.withColumn("yearmonth", year_month(F.col("timestamp")))
+    counts = events.groupBy(*table.keys).agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.update(batch_id, batch, merge)
+        table.put(batch, run_id(batch), batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _trigger(writer, trigger, available_now).start()
 
 
-# -- real-time recommendations ---------------------------------------------------
+def start_seen_movies(records: DataFrame, rated: DataFrame, target: str, checkpoint: str,
+                      trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Write each (uid, mid) once: of the stored ratings, read as the stream ``rated``, and of the events.
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()), T.StructField("score", T.DoubleType()),
-    T.StructField("src", T.IntegerType()), T.StructField("t", T.LongType()), T.StructField("cached_age", T.IntegerType()),
-])
-SEEN_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType())])
-NEWEST_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()), T.StructField("mid", T.LongType()),
-    T.StructField("score", T.DoubleType()), T.StructField("timestamp", T.LongType()),
-])
-RECS_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()),
-    T.StructField("recs", T.StringType()),
-    T.StructField("recs_list", T.ArrayType(T.StructType([
-        T.StructField("rid", T.LongType()), T.StructField("r", T.DoubleType())]))),
-])
-
-def _history_order():
-    is_event = F.col("src") == 0
-    return [F.asc("src"), F.desc("t"), F.desc(F.when(is_event, F.col("mid"))),
-            F.desc(F.when(is_event, F.col("score"))), F.asc("cached_age"), F.desc("mid"), F.desc("score")]
-
-
-def keep_recent(old: DataFrame, new: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
-    """The n newest history entries per user of old and new together.
-
-    The order is total up to identical rows, and the n newest of a union are
-    the n newest of (the n newest of one part) and the other part, so the
-    result does not depend on how events were cut into batches.
+    The pairs written so far are keyed state; new ones are appended to ``target``.
     """
-    return top_k(old.unionByName(new), ["uid"], _history_order(), n, "_r").drop("_r")
+    pairs = rating_events(records).select("uid", "mid").unionByName(rated.select("uid", "mid"))
+    writer = (pairs.dropDuplicates(["uid", "mid"]).writeStream.outputMode("append").format("parquet")
+              .option("path", target).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, available_now).start()
 
 
-def keep_newest(old: DataFrame, new: DataFrame) -> DataFrame:
-    return newest_events(old.unionByName(new))
+# -- real-time recommendations ---------------------------------------------------
 
+class UserTables:
+    """Where the recommender stores its users' recent ratings and lists, under one folder."""
 
-class UserState:
-    """The per-user stores of the real-time recommender under one root."""
+    def __init__(self, spark: SparkSession, root: str):
+        self.history = KeyedTable(spark, f"{root}/history", "uid")
+        self.recs = KeyedTable(spark, f"{root}/recs", "uid")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.history = BucketedStore(spark, f"{root}/history", "uid", HISTORY_SCHEMA, buckets)
-        self.seen = BucketedStore(spark, f"{root}/seen", "uid", SEEN_SCHEMA, buckets)
-        self.newest = BucketedStore(spark, f"{root}/newest", "uid", NEWEST_SCHEMA, buckets)
-        self.recs = BucketedStore(spark, f"{root}/recs", "uid", RECS_SCHEMA, buckets)
+    def history_view(self) -> DataFrame:
+        """(uid, mid, score, age) of every user's recent ratings."""
+        return _history(self.history.read())
 
-    def seed(self, cached: DataFrame, stored_ratings: DataFrame) -> None:
-        """Start from the cached history lists and the stored ratings' seen pairs."""
-        self.history.seed(cached.select("uid", "mid", "score", F.lit(1).alias("src"),
-                                        F.lit(None).cast("long").alias("t"), F.col("age").alias("cached_age")))
-        self.seen.seed(stored_ratings.select("uid", "mid").distinct())
 
-    def history_view(self) -> DataFrame:
-        """(uid, mid, score, age) of the current recent-history state."""
-        return top_k(self.history.read(), ["uid"], _history_order(), HISTORY_SIZE, "age") \
-            .select("uid", "mid", "score", "age")
+def _history(users: DataFrame) -> DataFrame:
+    return (users.select("uid", F.posexplode(F.arrays_zip("mids", "scores")).alias("at", "e"))
+            .select("uid", "e.mids", "e.scores", (F.col("at") + 1).alias("age")).toDF("uid", "mid", "score", "age"))
 
 
-def process_events(state: UserState, events: DataFrame, batch_id: int, edges: DataFrame | None) -> None:
-    """Fold one micro-batch of events into the user state, then rescore its users.
+def lists_of(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """(uid, recs, recs_list) for active users as ``user_changes`` gives them."""
+    newest = users.select("uid", F.get("mids", F.lit(0)).alias("mid"))
+    seen = users.select("uid", F.explode("seen").alias("mid"))
+    candidates = top_unseen_similar(newest, edges, seen)
+    lists = recs_for_users(users, score_candidates(candidate_evidence(candidates, _history(users), edges)))
+    return lists.select("uid", recs_text(F.col("recs")).alias("recs"), F.col("recs").alias("recs_list"))
 
-    History and seen are updated before scoring; each touched user's list is
-    rebuilt from its updated state and replaces the stored row.
-    """
-    events = events.select("uid", "mid", "score", "timestamp").persist()
-    state.history.update(batch_id, events.select("uid", "mid", "score", F.lit(0).alias("src"),
-                                                 F.col("timestamp").alias("t"),
-                                                 F.lit(None).cast("int").alias("cached_age")), keep_recent)
-    state.seen.update(batch_id, events.select("uid", "mid"), union_distinct)
-    state.newest.update(batch_id, events, keep_newest)
-    if edges is not None:
-        users = events.select("uid").distinct()
-        touched = state.history.buckets_of(users)
-        hist = top_k(state.history.read(batch_id + 1, touched).join(users, "uid", "left_semi"),
-                     ["uid"], _history_order(), HISTORY_SIZE, "age").select("uid", "mid", "score", "age")
-        seen = state.seen.read(batch_id + 1, touched).join(users, "uid", "left_semi")
-        newest = state.newest.read(batch_id + 1, touched).join(users, "uid", "left_semi")
-        candidates = top_unseen_similar(newest, edges, seen)
-        scored = score_candidates(candidate_evidence(candidates, hist, edges))
-        lists = recs_for_users(users, scored)
-        rows = lists.select("uid", recs_text(F.col("recs")).alias("recs"), F.col("recs").alias("recs_list"))
-        state.recs.update(batch_id, rows, replace_rows("uid"))
-    events.unpersist()
-
-
-def start_realtime(records: DataFrame, state: UserState, checkpoint: str, edges: DataFrame | None,
+
+def start_realtime(records: DataFrame, tables: UserTables, checkpoint: str, edges: DataFrame | None,
+                   cached: DataFrame | None = None, rated: DataFrame | None = None,
                    trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Refresh each rating user's recommendation list on every micro-batch.
+    """Refresh the list of every user with a new rating, on every micro-batch.
 
-    ``edges`` is the similarity edge table (mid, rid, sim), loaded once per run;
-    with ``edges=None`` only the history and seen state are maintained.
+    ``cached`` (decoded history lists) and ``rated`` (stored ratings) are streams that
+    bring in what was known before.  ``edges`` is the similarity table (mid, rid, sim);
+    callers may cache it for the run.  Without it, only recent ratings are kept.
     """
-    events = rating_events(records)
-    if edges is not None:
-        edges = edges.persist()
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        process_events(state, batch, batch_id, edges)
-
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+        batch.persist()
+        tables.history.put(batch.select("uid", "mids", "scores"), run_id(batch), batch_id)
+        if edges is not None:
+            tables.recs.put(lists_of(batch.where("active"), edges), run_id(batch), batch_id)
+        batch.unpersist()
+
+    changes = user_changes(rating_events(records), cached, rated)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _trigger(writer, trigger, available_now).start()

@@ -1,4 +1,4 @@
-"""Versioned tables, stored state and text forms on small made-up rows."""
+"""Keyed tables and text forms on small made-up rows."""
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,21 +9,24 @@ from reelrank.functions.time import year_month
 from reelrank.operators.approx import approx_distinct_raters
 from reelrank.operators.ratings import validate_ratings
 from reelrank.sources.history import import_recent_ratings
-from reelrank.sources.store import VersionedTable, read_if_present
+from reelrank.sources.store import KeyedTable, read_if_present
 
 
-def test_versioned_table_keeps_old_versions_readable(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/table")
-    assert table.current_version() is None
-    table.replace(spark.createDataFrame([(1, "a"), (2, "b")], "uid long, recs string"))
+def test_small_writes_change_their_keys_only(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", "uid")
+    assert table.rows() is None
+    rows = lambda *r: spark.createDataFrame(r, "uid long, recs string")
+    table.put(rows((1, "a"), (2, "b")), "first")
     before = table.read()
-    batch = spark.createDataFrame([(2, "c"), (3, "d")], "uid long, recs string")
-    table.upsert(batch, "uid", batch_id=7)
-    version = table.current_version()
-    table.upsert(spark.createDataFrame([(1, "late copy")], "uid long, recs string"), "uid", batch_id=7)
-    assert table.current_version() == version
+    table.put(rows((2, "c"), (3, "d")), "stream", 7)
+    table.put(rows((1, "delivered again")), "stream", 7)
     assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c"), (3, "d")]
     assert sorted(map(tuple, before.collect())) == [(1, "a"), (2, "b")]
+    table.put(rows((3, "e")), "new stream", 7)
+    table.compact()
+    table.put(rows((4, "f")), "new stream", 8)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c"), (3, "e"), (4, "f")]
+    assert table.rows().count() == 4
 
 
 def test_only_a_missing_path_counts_as_absent(spark, scratch):
