@@ -34,15 +34,15 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import staged
 from reelrank.llm.components import connected_components, local_components
 from reelrank.llm.tokens import chunks, mix, shingle_sets
 
-#: A shingle is frequent from this share of the documents on, and at least this many of them.
-FREQUENT_SHARE, FREQUENT_LEAST = 0.0004, 20
+#: A shingle is frequent if so many documents have it; groups of sets to compare then don't grow with the corpus.
+FREQUENT = 20
 #: At most so many shingles are treated as frequent (8 bytes each go to every task); links do not depend on it.
 MOST_FREQUENT = 250_000
 #: A task reports the shingles that so many of its documents share, counting up to so many shingles at a time.
@@ -114,10 +114,9 @@ def set_profiles(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def frequent_shingles(profiles: DataFrame) -> np.ndarray:
-    """Shingles that a notable share of all documents has: at most ``MOST_FREQUENT``, sorted."""
-    least = max(FREQUENT_LEAST, int(FREQUENT_SHARE * profiles.where("n is not null").count()))
+    """Shingles that ``FREQUENT`` documents have: the ``MOST_FREQUENT`` most frequent ones, sorted."""
     found = (profiles.select(F.explode(F.arrays_zip("shared", "counts")).alias("x"))
-             .groupBy("x.shared").agg(F.sum("x.counts").alias("documents")).where(F.col("documents") >= least)
+             .groupBy("x.shared").agg(F.sum("x.counts").alias("documents")).where(F.col("documents") >= FREQUENT)
              .orderBy(F.desc("documents"), "shared").limit(MOST_FREQUENT).select("shared"))
     return np.sort(np.array([r[0] for r in found.collect()], dtype=np.int64).view(np.uint64))
 
@@ -206,8 +205,9 @@ def _keyed(frequent: np.ndarray, percent: int):
     return run
 
 
-def near_pairs(group: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs of the same group (rows are sorted by it) whose sketches allow enough similarity."""
+def near_pairs(group: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of the same group (rows are sorted by it) and different labels whose sketches allow enough similarity."""
     lengths = np.array([len(s) for s in sketches]) // 8
     left, right = [], []
     for length in np.unique(lengths):
@@ -216,7 +216,7 @@ def near_pairs(group: np.ndarray, sizes: np.ndarray, sketches: list[bytes], perc
         for i, row in enumerate(rows):
             own = np.frombuffer(sketches[row], dtype=np.uint64)
             bits[i] = own if len(own) == length else own[:length] ^ own[length:]
-        of, size, short = group[rows], sizes[rows], lengths[rows] == length
+        of, label, size, short = group[rows], labels[rows], sizes[rows], lengths[rows] == length
         ends = np.searchsorted(of, of, side="right")
         at, step = np.arange(len(rows)), 1
         while True:
@@ -225,7 +225,7 @@ def near_pairs(group: np.ndarray, sizes: np.ndarray, sketches: list[bytes], perc
                 break
             other = at + step
             small, large = np.minimum(size[at], size[other]), np.maximum(size[at], size[other])
-            fits = (short[at] | short[other]) & (100 * small >= percent * large)
+            fits = (short[at] | short[other]) & (100 * small >= percent * large) & (label[at] != label[other])
             a, b = at[fits], other[fits]
             apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
             near = apart <= most_different(size[a] + size[b], percent)
@@ -250,7 +250,7 @@ def _compare(percent: int):
 
         def links(rows: pd.DataFrame) -> pd.DataFrame:
             group = rows.groupby(["key", "low", "high"], sort=False).ngroup().to_numpy()
-            a, b = near_pairs(group, rows["n"].to_numpy(), rows["sketch"].tolist(), percent)
+            a, b = near_pairs(group, rows["label"].to_numpy(), rows["n"].to_numpy(), rows["sketch"].tolist(), percent)
             return _spanning(rows["class"].to_numpy(), a, b)
 
         for frame in frames:
@@ -281,17 +281,38 @@ def in_blocks(rows: DataFrame, count: str, item: str) -> DataFrame:
             .drop("__own", "__other"))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, texts in chunks(batch.column(3).to_pylist()):
-            sets = shingle_sets(texts)
-            same = [i for i, s in enumerate(sets) if _signature(s) == batch.column(1)[first + i].as_py()]
-            if same:
-                at = pa.array([first + i for i in same])
+class IdMarks:
+    """Tells which ids may be among the given ones, in 2 MB at most whatever their number."""
+
+    PLACES = 1 << 24
+
+    def __init__(self, ids: DataFrame):
+        place = self.place(F.col(ids.columns[0]))
+        words = (ids.select(place.alias("place"))
+                 .groupBy((F.col("place") / 64).cast("int").alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).collect())
+        self.words = np.zeros(self.PLACES // 64, dtype=np.int64)
+        for word, bits in words:
+            self.words[word] = bits
+
+    def place(self, col: Column) -> Column:
+        return F.pmod(F.xxhash64(col), F.lit(self.PLACES))
+
+    def __call__(self, places: np.ndarray) -> np.ndarray:
+        return self.words[places // 64] >> (places % 64) & 1 == 1
+
+
+def _sets(marks: IdMarks):
+    """Sets of the texts whose ids are marked; the few others among them drop out of the join that follows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(marks(batch.column(2).to_numpy())))
+            for first, texts in chunks(batch.column(1).to_pylist()):
+                sets = shingle_sets(texts)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(at), batch.column(1).take(at), batch.column(2).take(at),
-                    pa.array([sets[i].tobytes() for i in same], pa.binary())],
-                    ["cluster", "class", "members", "shingles"])
+                    batch.column(0).slice(first, len(sets)), pa.array([_signature(s) for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "own", "shingles"])
+    return run
 
 
 def intersections(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -322,6 +343,53 @@ def _link(percent: int):
     return run
 
 
+def meeting_groups(sets: DataFrame) -> DataFrame:
+    """(key, members, set): the groups of sets to compare, each group once.
+
+    Only keys that several sets have go on.  Sets with too few of these have no similar
+    one.  Two similar sets share many keys, and often nobody else has these; such keys
+    stand for the same group, which is told by its members' hashes and kept once.
+    """
+    postings = sets.select("set", "meet", F.posexplode("keys").alias("at", "key")).select(
+        "key", (F.col("set") * 2 + (F.col("at") < F.col("meet")).cast("int")).alias("member"))
+    shared = staged(postings.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    kept = staged(postings.join(shared, "key").select("key", F.expr("member div 2").alias("set"), (F.col("member") % 2 == 1).alias("meets")),
+                  "shared-postings")
+    enough = kept.groupBy("set").count().join(sets.select("set", "needed"), "set").where("count >= needed").select("set")
+    rows = staged(kept.where("meets").join(enough, "set").select("key", "set"), "meeting-sets")
+    groups = (rows.groupBy("key").agg(F.bit_xor(F.xxhash64("set")).alias("group"), F.count(F.lit(1)).alias("members"))
+              .where("members > 1"))
+    return rows.join(groups, "key").select(F.col("group").alias("key"), "members", "set").distinct()
+
+
+def near_sets(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes that connect all sets whose sketches are near.
+
+    The members of a large family of near copies meet at many keys, in another choice
+    each time.  So every set's largest group is compared first.  Of the other groups,
+    only those are left whose members these links have not all brought together already,
+    and in them only sets that are still apart are compared.
+    """
+    place = ["key", "low", "high"]
+    rows = staged(meeting, "meeting-groups")
+    largest = rows.groupBy("set").agg(F.max_by("key", F.struct("members", "key")).alias("key")).select("key").distinct()
+
+    def compared(some: DataFrame) -> DataFrame:
+        """Near sets of different labels."""
+        known = some.join(sets.select("set", "class", "n", "sketch"), "set")
+        return staged(in_blocks(known, "members", "class").select(*place, "class", "label", "n", "sketch")
+                      .repartition(*place).sortWithinPartitions(*place)
+                      .mapInPandas(_compare(percent), "a binary, b binary"), "near-sets")
+
+    first = compared(rows.join(largest, "key", "left_semi").withColumn("label", F.col("set")))
+    roots = first.groupBy(F.col("b").alias("class")).agg(F.min("a").alias("root"))
+    labels = (sets.select("set", "class").join(roots, "class", "left")
+              .select("set", F.xxhash64(F.coalesce("root", "class")).alias("label")))
+    rest = rows.join(largest, "key", "left_anti").join(labels, "set")
+    apart = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+    return first.unionByName(compared(rest.join(apart, "key", "left_semi")))
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every document.
@@ -336,27 +404,18 @@ def similar_documents(documents: DataFrame, percent: int = 80, id_col: str = "do
                              f"id {kind}, class binary, n long, keys array<long>, meet int, needed int, sketch binary")
     one_each = classes.withColumnRenamed("class", "known")
     sets = staged(keyed.join(one_each, (keyed["class"] == one_each["known"]) & keyed["id"].eqNullSafe(one_each["first"]))
-                  .select("class", "n", "keys", "meet", "needed", "sketch"), "shingle-keys")
-
-    postings = sets.select("class", F.posexplode("keys").alias("at", "key"))
-    shared = staged(postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-keys")
-    kept = postings.join(shared, "key").groupBy("class").agg(F.collect_list(F.struct("at", "key", "members")).alias("own"))
-    meeting = (kept.join(sets.select("class", "n", "meet", "needed", "sketch"), "class")
-               .where(F.size("own") >= F.col("needed"))
-               .select("class", "n", "sketch", F.explode(F.filter("own", lambda k: k.at < F.col("meet"))).alias("k"))
-               .select("class", "n", "sketch", "k.key", "k.members"))
-    place = ["key", "low", "high"]
-    candidates = (in_blocks(meeting, "members", "class").select(*place, "class", "n", "sketch")
-                  .repartition(*place).sortWithinPartitions(*place)
-                  .mapInPandas(_compare(percent), "a binary, b binary"))
+                  .select(F.monotonically_increasing_id().alias("set"), "class", "n", "keys", "meet", "needed", "sketch"),
+                  "shingle-keys")
+    candidates = near_sets(meeting_groups(sets), sets, percent)
     clusters = connected_components(candidates)
 
     sized = clusters.groupBy("component").agg(F.count("*").alias("members"))
     wanted = staged(clusters.join(sized, "component").join(classes, clusters["node"] == classes["class"])
                     .select(F.col("component").alias("cluster"), "class", "members", "first"), "shingle-clusters")
-    found = wanted.join(texts, wanted["first"].eqNullSafe(texts["id"])).select("cluster", "class", "members", "text")
-    exact = in_blocks(found.mapInArrow(_sets, "cluster binary, class binary, members long, shingles binary"),
-                      "members", "class")
+    marks = IdMarks(wanted.select("first"))
+    found = (texts.withColumn("place", marks.place(F.col("id"))).mapInArrow(_sets(marks), f"id {kind}, own binary, shingles binary"))
+    exact = in_blocks(wanted.join(found, (found["own"] == wanted["class"]) & found["id"].eqNullSafe(wanted["first"]))
+                      .select("cluster", "class", "members", "shingles"), "members", "class")
     links = exact.groupBy("cluster", "low", "high").applyInPandas(_link(percent), "a binary, b binary")
     joined = connected_components(links)
 
