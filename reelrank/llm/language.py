@@ -5,7 +5,9 @@ to it.  Each language has its own piece probabilities, learned from labelled
 texts by expectation maximisation.  A word's probability is the sum over all its
 segmentations into pieces, which a forward pass computes exactly, so no single
 segmentation has to be right.  Words are independent, hence every distinct word
-of a batch is worked out once.
+of a batch is worked out once.  In scripts that put no spaces between words, a
+"word" may be a whole text.  It is cut wherever no piece reaches across, which
+leaves many short parts whose probabilities multiply.
 
 Defined cases: texts that are null or have no letter are ``und`` with score 0.
 """
@@ -26,10 +28,10 @@ from reelrank.llm.tokens import Words, chunks, hash_sums, inverse_powers
 
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
-LONGEST = 16          # bytes in a piece; longer ones are left out
 SLOTS = 1 << 20       # of the table that finds pieces by their hash
 MOST_KNOWN = 500_000  # words whose probabilities a task remembers
 TRAINED_BYTES = 48    # longer words are not trained on
+WHOLE_BYTES = 32      # longer words are worked out in parts
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -41,7 +43,7 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     with open(path, "rb") as lines:
         pieces = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
     single = [bytes([b]) for b in range(256)]  # so that every word has a segmentation
-    return sorted({*single, *(p for p in pieces if 0 < len(p) <= LONGEST)})
+    return sorted({*single, *filter(None, pieces)})
 
 
 def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -60,6 +62,7 @@ class PieceTable:
     def __init__(self, pieces: Sequence[bytes]):
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         ends = np.cumsum([len(p) for p in pieces])
+        self.lengths = np.unique([len(p) for p in pieces])
         sums = hash_sums(data)
         hashes = _hashes(sums, np.concatenate([[0], ends[:-1]]), ends, inverse_powers(len(sums)))
         self.count, self.hashes = len(pieces), np.append(hashes, np.uint64(0))
@@ -88,25 +91,34 @@ class PieceTable:
 
 
 class _Lattice:
-    """Pieces by place for words of one length, each with the space before it."""
+    """Pieces by place for stretches of bytes of one length."""
 
     def __init__(self, table: PieceTable, sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, length: int):
-        self.length, self.count = length, len(starts)
-        self.edges = [(i, j, *table.find(_hashes(sums, starts + i, starts + j, inverse)))
-                      for j in range(1, length + 1) for i in range(max(0, j - LONGEST), j)]
-
-    def forward(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(summed chances up to each place, log scale taken out of them)."""
+        self.length, self.count, self.longest = length, len(starts), int(table.lengths[-1])
+        self.edges = []
+        for size in map(int, table.lengths[table.lengths <= length]):
+            places = length - size + 1
+            at = (np.arange(places)[:, None] + starts).ravel()
+            found, piece = table.find(_hashes(sums, at, at + size, inverse))
+            order = np.argsort(found, kind="stable")
+            place, row = np.divmod(found[order], self.count)
+            cuts, piece = np.searchsorted(place, np.arange(places + 1)).tolist(), piece[order]
+            self.edges += [(i, i + size, row[a:b], piece[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        self.edges.sort(key=lambda e: e[0])
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """Log of the chances summed over all segmentations."""
         sums = np.zeros((self.length + 1, self.count, chances.shape[1]))
         sums[0] = 1
-        scale = np.zeros((self.count, chances.shape[1]))
+        scale, scaled = np.zeros(sums.shape[1:]), 0
         for i, j, row, piece in self.edges:
-            sums[j, row] += sums[i, row] * chances[piece]
-            if i == j - 1 and j % LONGEST == 0 and j < self.length:  # long words would underflow
-                top = sums[j].copy()
+            if i >= scaled + 16:  # long stretches would underflow
+                top = sums[i].copy()
                 scale += np.log(top)
-                sums[j - LONGEST:j + 1] /= top
-        return sums, scale
+                sums[i:i + self.longest] /= top
+                scaled = i
+            sums[j, row] += sums[i, row] * chances[piece]
+        return np.log(sums[-1]) + scale
 
 
 class LanguageModel:
@@ -136,13 +148,40 @@ class LanguageModel:
                     yield number, counts[group], lattice
 
     def _lattices(self, words: Words, first: np.ndarray, longest: int | None = None):
+        """(numbers of words in ``first``, their lattice) for words, each with the space before it.
+
+        Words up to ``longest`` bytes stay whole.  Without that limit, all words are given, long ones in parts.
+        """
         data = np.where(np.isin(words.data, [9, 10, 11, 12, 13]), np.uint8(32), words.data)
         sums = hash_sums(data)
         inverse = inverse_powers(len(sums))
-        lengths = words.end[first] - words.start[first] + 1
-        for length in np.unique(lengths if longest is None else lengths[lengths <= longest]):
-            group = np.flatnonzero(lengths == length)
-            yield group, _Lattice(self.table, sums, inverse, words.start[first[group]] - 1, int(length))
+        owner, starts, ends = np.arange(len(first)), words.start[first] - 1, words.end[first]
+        if longest is not None:
+            fits = ends - starts <= longest
+            owner, starts, ends = owner[fits], starts[fits], ends[fits]
+        elif len(long := np.flatnonzero(ends - starts > WHOLE_BYTES)):
+            part_of, part_starts, part_ends = self._parts(sums, inverse, starts[long], ends[long])
+            owner, starts, ends = (np.concatenate([np.delete(whole, long), parts]) for whole, parts in (
+                (owner, long[part_of]), (starts, part_starts), (ends, part_ends)))
+        for length in np.unique(ends - starts):
+            group = np.flatnonzero(ends - starts == length)
+            yield owner[group], _Lattice(self.table, sums, inverse, starts[group], int(length))
+
+    def _parts(self, sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        """(number of the stretch, start, end) of its parts: it is cut wherever no piece reaches across."""
+        sizes = ends - starts
+        of = np.repeat(np.arange(len(starts)), sizes)
+        place = np.arange(len(of)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        # rises by one where a piece begins to reach across, and falls where it ends
+        across = np.zeros(len(of) + 1, dtype=np.int64)
+        for size in map(int, self.table.lengths[self.table.lengths > 1]):
+            inside = np.flatnonzero(place + size <= ends[of])
+            found = inside[self.table.find(_hashes(sums, place[inside], place[inside] + size, inverse))[0]]
+            across += np.bincount(found + 1, minlength=len(across)) - np.bincount(found + size, minlength=len(across))
+        cut = (np.cumsum(across)[:-1] == 0) | (place == starts[of])
+        begins = place[cut]
+        last = np.append(of[cut][1:] != of[cut][:-1], True)
+        return of[cut], begins, np.where(last, ends[of[cut]], np.append(begins[1:], 0))
 
     def _expect(self, expected: np.ndarray, weights: np.ndarray, lattice: _Lattice, language: int) -> None:
         """Add how often each piece is expected in the words, by forward and backward sums."""
@@ -167,8 +206,7 @@ class LanguageModel:
         logs[~new] = self.known_logs[at[~new]]
         fresh, found = np.flatnonzero(new), np.zeros((int(new.sum()), len(self.languages)))
         for group, lattice in self._lattices(words, first[fresh]):
-            sums, scale = lattice.forward(self.chances)
-            found[group] = np.log(sums[-1]) + scale
+            np.add.at(found, group, lattice.forward(self.chances))
         logs[fresh] = found
         if len(self.known) > MOST_KNOWN:
             self._forget()

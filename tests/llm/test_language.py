@@ -1,6 +1,7 @@
 """Segmentation sums against plain recursion, held-out texts, and odd rows."""
 
 import random
+import time
 from functools import cache
 
 import numpy as np
@@ -38,7 +39,7 @@ def test_sums_over_all_segmentations():
                 if len(p) <= end and word[end - len(p):end] == p)
         return upto(len(word))
 
-    for text in ("ab", "abab ba", "bbab a a", "ab" * 40):
+    for text in ("ab", "abab ba", "bbab a a", "ab" * 40, "bb" * 30 + "abab" * 9 + "c" * 50 + "ab bba"):
         expected = [sum(np.log(chance(b" " + w.encode(), k)) for w in text.split()) for k in (0, 1)]
         assert model.log_chances([text])[0] == pytest.approx(expected)
 
@@ -50,6 +51,15 @@ def test_held_out_texts(model):
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_long_texts_without_spaces(model):
+    """Ten thousand Chinese characters, made up of common ones, take no longer than other texts."""
+    text = "".join(random.Random(3).choices("的一是在不了有和人这中大为上个国我以要他", k=10_000))
+    started = time.process_time()
+    whole = model.log_chances([text])
+    assert time.process_time() - started < 1
+    assert np.isfinite(whole).all()
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, "a"), (2, "", "a"), (3, "123 ... 4_5", "a"), (None, "der die und " * 60_000, None), (5, "the and" + "x" * 30_000, "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string")
