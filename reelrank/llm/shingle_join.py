@@ -34,7 +34,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import staged
@@ -350,13 +350,13 @@ def meeting_groups(sets: DataFrame) -> DataFrame:
     one.  Two similar sets share many keys, and often nobody else has these; such keys
     stand for the same group, which is told by its members' hashes and kept once.
     """
-    postings = sets.select("set", "meet", F.posexplode("keys").alias("at", "key")).select(
-        "key", (F.col("set") * 2 + (F.col("at") < F.col("meet")).cast("int")).alias("member"))
+    postings = sets.select("set", "meet", "needed", F.posexplode("keys").alias("at", "key")).select(
+        "key", (F.col("set") * 2 + (F.col("at") < F.col("meet")).cast("int")).alias("member"), "needed")
     shared = staged(postings.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    kept = staged(postings.join(shared, "key").select("key", F.expr("member div 2").alias("set"), (F.col("member") % 2 == 1).alias("meets")),
-                  "shared-postings")
-    enough = kept.groupBy("set").count().join(sets.select("set", "needed"), "set").where("count >= needed").select("set")
-    rows = staged(kept.where("meets").join(enough, "set").select("key", "set"), "meeting-sets")
+    kept = postings.join(shared, "key").select("key", F.expr("member div 2").alias("set"), (F.col("member") % 2 == 1).alias("meets"), "needed")
+    # a set has as many rows here as it has keys, which its size bounds
+    rows = staged(kept.withColumn("own", F.count(F.lit(1)).over(Window.partitionBy("set")))
+                  .where("own >= needed and meets").select("key", "set"), "meeting-sets")
     groups = (rows.groupBy("key").agg(F.bit_xor(F.xxhash64("set")).alias("group"), F.count(F.lit(1)).alias("members"))
               .where("members > 1"))
     return rows.join(groups, "key").select(F.col("group").alias("key"), "members", "set").distinct()
@@ -386,7 +386,10 @@ def near_sets(meeting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     labels = (sets.select("set", "class").join(roots, "class", "left")
               .select("set", F.xxhash64(F.coalesce("root", "class")).alias("label")))
     rest = rows.join(largest, "key", "left_anti").join(labels, "set")
-    apart = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+    apart = staged(rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                   .where("low <> high").select("key"), "groups-apart")
+    if apart.isEmpty():
+        return first
     return first.unionByName(compared(rest.join(apart, "key", "left_semi")))
 
 
