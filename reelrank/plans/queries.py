@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.time import epoch_seconds_utc
-from reelrank.operators import als, approx, catalog, factors, popularity, ratings as rating_ops, realtime, replay, serving, text_neighbours
+from reelrank.operators import als, approx, catalog, factors, live_quality, popularity, ratings as rating_ops, realtime, replay, serving, text_neighbours
 from reelrank.plans import jobs
 from reelrank.sources import history, logs, text_drops
 from reelrank.sources.store import KeyedTable, fresh_folder, overwrite_parquet, written
@@ -423,6 +423,11 @@ def realtime_per_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                t.ratings.select("uid", "mid"), _stored_edges(spark, data_dir))
 
 
+def live_list_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many of the movies that users came to like were in the list they had been shown."""
+    return live_quality.live_list_quality(realtime_per_event_audit(spark, data_dir), _t(spark, data_dir).ratings)
+
+
 def backfill_stream_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.backfill_recs(_t(spark, data_dir).ratings, _stored_edges(spark, data_dir))
 
