@@ -7,13 +7,17 @@ its plain form.  Nyström landmarks (the telling words and a spread of ordinary
 ones) turn the kernel into features for a linear machine.  Since that machine is
 linear in the subsequences too, its weights fold into one table over three
 letters, and a word costs a few table lookups instead of a kernel with every
-landmark.
+landmark.  Both ends of a word take part like letters: a harmless stem and the
+insult that continues it are then different words.
 
 Training uses labelled sentences or longer texts.  A toxic text says only that
 something in it is toxic, so the words that explain the toxic texts best are
 found first; they are the positive examples, and words of clean texts the
 negative ones.  A text's score comes from its most toxic words.
 
+Letters of all alphabets count.  In scripts without spaces a whole sentence is one
+word, so an insult inside it is not found.
+
 Defined cases: null and empty texts have no words and get the lowest score;
 without toxic examples every text does.
 """
@@ -31,16 +35,23 @@ from reelrank.llm.tokens import Words, chunks, mix
 
 #: Digits and signs that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+COMMON = 10.0  # clean words weigh by how many times more texts hold them
 SPAN = 8       # a subsequence covers at most so many characters
 DECAY = 0.75   # each character covered beyond the letters themselves costs this factor
-LETTERS = 27   # a to z, and 0 for every other character
+START, END = 27, 28  # both ends of a word count as letters, so a stem differs from its longer forms
+OTHERS = 13    # codes that the letters of all other alphabets share
+LETTERS = END + OTHERS + 1  # 0 stands for every other character
 TABLE = LETTERS ** 3
 
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
-SPELLED_OUT = re.compile(rb"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+#: Single letters with the same sign between them.
+SPELLED_OUT = re.compile(rb"(?<![^\s(\"'])[^\s.*_-]([ \t.*_-])[^\s.*_-](?:\1[^\s.*_-]){2,}(?![^\s.,;:!?)\"'])")
 
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[97:123] = np.arange(1, 27)
+# Outside ASCII the last bytes of a letter tell it apart; their low five bits are the same for
+# small and capital letters in Latin, Greek and Cyrillic.
+_CODE[0x80:0xC0] = END + 1 + np.arange(64) % 32 % OTHERS
 for _sign, _letter in LOOKALIKES.items():
     _CODE[ord(_sign)] = ord(_letter) - 96
 _STEPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
@@ -74,7 +85,8 @@ def features(words: Sequence[str]) -> np.ndarray:
     """Unit feature vectors (words x table) of a few words."""
     rows = np.zeros((len(words), TABLE), dtype=np.float32)
     for i, word in enumerate(words):
-        codes = _CODE[np.frombuffer(word.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)][None, :]
+        codes = _CODE[np.frombuffer(word.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)]
+        codes = np.concatenate([[START], codes, [END]])[None, :]
         index, weight = subsequences(codes, codes.shape[1])
         np.add.at(rows[i], index[0], weight[0])
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
@@ -131,14 +143,17 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 20) -> np.
 
 def _mapped(words: Sequence[str], marks: np.ndarray, project: np.ndarray) -> np.ndarray:
     """Nyström features of ``words`` over the landmark vectors ``marks``."""
-    return np.concatenate([features(words[i:i + 500]) @ marks.T @ project for i in range(0, len(words), 500)])
+    used = np.flatnonzero(marks.any(axis=0))
+    onto = marks[:, used].T @ project
+    return np.concatenate([features(words[i:i + 500])[:, used] @ onto for i in range(0, len(words), 500)])
 
 
 class ToxicityClassifier:
     """Fitted on (text, label) pairs, label 1 for toxic; picklable.
 
     ``landmarks`` words span the feature space.  Each of ``rounds`` adds the
-    clean words that the machine so far takes for insults to its negatives.
+    clean words that the machine so far takes for insults to its negatives and
+    makes the worst of them landmarks.
     """
 
     def __init__(self, samples: Sequence[tuple[str, int]], landmarks: int = 400, negatives: int = 1500,
@@ -151,38 +166,44 @@ class ToxicityClassifier:
         counts = Counter(w for t, y in samples if not y for w in set(LETTER_RUNS.findall(t.lower())))
         clean = [w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])) if len(w) > 2]
         clean_words = Words([" ".join(clean).encode()], lower=False)
-        negative = clean[:negatives]
-        marks = features([*positive[:landmarks // 2], *negative[:landmarks // 2]])
-        values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
-        project = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        known = _mapped(positive, marks, project)
-        other = _mapped(negative, marks, project)
+        negative, hard = clean[:negatives], []
         for _ in range(rounds):
+            quarter = landmarks // 4
+            marks = features([*positive[:2 * quarter], *hard[:quarter], *clean[:landmarks - 3 * quarter]])
+            values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
+            project = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+            known, other = _mapped(positive, marks, project), _mapped(negative, marks, project)
             y = np.repeat([1.0, -1.0], [len(known), len(other)])
-            cost = np.concatenate([places / places.sum() * len(other), np.ones(len(other))])
+            often = np.array([counts[w] for w in negative], dtype=float)
+            cost = np.concatenate([places / places.sum() * len(other), np.clip(often / COMMON, 1, 10)])
             weights = _svm(np.concatenate([known, other]), y, 10 * cost)
             self.table, self.bias = (project @ weights[:-1]) @ marks, float(weights[-1])
             scores = self.word_scores(clean_words, np.arange(len(clean_words.start)))
-            worst = np.argsort(-scores, kind="stable")[:negatives // 2]
-            hard = [clean[i] for i in worst if scores[i] > -1 and clean[i] not in negative]
-            if not hard:
+            worst = [clean[i] for i in np.argsort(-scores, kind="stable")[:negatives // 2] if scores[i] > -1]
+            seen = set(negative)
+            new = [w for w in worst if w not in seen]
+            if not new:
                 break
-            negative = [*negative, *hard]
-            other = np.concatenate([other, _mapped(hard, marks, project)])
+            hard, negative = worst, [*negative, *new]
         self.calibration = Calibration(self.inputs([t for t, _ in samples]), np.array([y for _, y in samples]))
 
     def word_scores(self, words: Words, which: np.ndarray) -> np.ndarray:
         """The machine's value for the words at the positions ``which``."""
         scores = np.full(len(which), self.bias)
-        sizes = words.end[which] - words.start[which]
-        padded = np.where(sizes <= 32, (sizes + 3) // 4 * 4, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(int))
-        codes = np.append(_CODE[words.data], np.zeros(int(padded.max(initial=0)), dtype=np.int64))
-        for length in np.unique(padded[sizes > 2]):
-            group = np.flatnonzero((padded == length) & (sizes > 2))
+        codes = _CODE[words.data]
+        letters = np.append(np.flatnonzero(codes), len(codes))
+        first = letters[np.searchsorted(letters, words.start[which])]  # signs around a word are no part of it
+        last = letters[np.searchsorted(letters, words.end[which]) - 1]
+        sizes = np.maximum(last - first + 1, 0) + 2
+        padded = np.where(sizes <= 32, (sizes + 3) // 4 * 4, 1 << np.ceil(np.log2(sizes)).astype(int))
+        codes = np.append(codes, np.zeros(int(padded.max(initial=0)), dtype=np.int64))
+        for length in np.unique(padded[sizes > 4]):
+            group = np.flatnonzero((padded == length) & (sizes > 4))
             step = max(1, 400_000 // int(length * len(_STEPS)))
             for part in (group[i:i + step] for i in range(0, len(group), step)):
                 at = np.arange(length)
-                own = np.where(at < sizes[part][:, None], codes[words.start[which[part]][:, None] + at], 0)
+                own = np.where(at < sizes[part][:, None] - 1, codes[first[part][:, None] - 1 + at], 0)
+                own[:, 0], own[np.arange(len(part)), sizes[part] - 1] = START, END
                 index, weight = subsequences(own, int(length))
                 value = (self.table[index] * weight).sum(axis=1)
                 promising = np.flatnonzero(value > 0)  # below that the norm cannot lift a word over the bias
@@ -205,5 +226,5 @@ class ToxicityClassifier:
 
 
 def _spelled_out(texts: list[bytes]) -> list[bytes]:
-    """Append words written letter by letter (``i d i o t``), joined, to their text."""
-    return [b" ".join([t, *(b"".join(m.split()) for m in SPELLED_OUT.findall(t))]) for t in texts]
+    """Append words written letter by letter (``i d i o t``, ``i.d.i.o.t``), joined, to their text."""
+    return [b" ".join([t, *(m[0].replace(m[1], b"") for m in SPELLED_OUT.finditer(t))]) for t in texts]
