@@ -6,12 +6,15 @@ budget allows edits, at least one piece must survive unchanged.  One automaton
 looks for the pieces of all items in a single pass over a text; around each hit,
 Myers' bit-parallel algorithm computes the edit distance of the whole item.
 
-The items are taken in blocks of bounded size, each a pass over the documents,
-so neither a task nor the driver holds more than one block.
-
-Letter case and the amount of white space do not count.  Defined cases: null and
-empty documents contain nothing; null items and items below ``LEAST_CHARS``
-characters, which any text may contain by chance, match nothing.
+The items are taken in blocks of bounded size, each a pass over the documents, so
+no task holds more than one block.  A search writes one block's matches before it
+reads the next block.
+
+Letter case and the amount of white space do not count.  Items below
+``LEAST_CHARS`` characters are found only word for word, without edits.  Any text
+may contain them by chance, so by default they are reported but do not remove a
+document.  Defined cases: null and empty documents contain nothing; null and empty
+items match nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-#: Shorter items say nothing about where a text comes from.
+from reelrank.llm.common import staged
+
+#: Shorter items say little about where a text comes from.
 LEAST_CHARS = 25
 #: Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
@@ -34,12 +39,12 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple]]:
-    """(id, normalised text) of usable items, in blocks of about ``BLOCK_CHARS`` characters."""
+def item_blocks(items: DataFrame, id_col: str, text_col: str, least_chars: int = 1) -> Iterator[list[tuple]]:
+    """(id, normalised text) of items of at least ``least_chars``, in blocks of about ``BLOCK_CHARS`` characters."""
     block, size = [], 0
     for key, text in items.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         text = normalised(text)
-        if len(text) >= LEAST_CHARS:
+        if len(text) >= max(least_chars, 1):
             block.append((key, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -72,12 +77,17 @@ def least_distance(pattern: str, text: str) -> int:
     return least
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit continues ``text[start:end]`` on either side."""
+    return not (text[max(start - 1, 0):start].isalnum() or text[end:end + 1].isalnum())
+
+
 class ItemFinder:
     """Finds a block of items in texts."""
 
     def __init__(self, items: list[tuple], edits: float):
         self.items = items
-        self.budgets = [int(len(text) * edits) for _, text in items]
+        self.budgets = [int(len(text) * edits) if len(text) >= LEAST_CHARS else 0 for _, text in items]
         self.pieces = ahocorasick.Automaton()
         found: dict[str, list[tuple[int, int]]] = {}
         for number, ((_, text), budget) in enumerate(zip(items, self.budgets)):
@@ -90,17 +100,20 @@ class ItemFinder:
 
     def __call__(self, text: str | None) -> dict[int, int]:
         """Item number to edit distance, for the items within their budget."""
-        text, spans = normalised(text), {}
+        text, spans, near = normalised(text), {}, {}
         for at, places in self.pieces.iter(text):
             for number, end in places:
                 budget, start = self.budgets[number], at + 1 - end
+                if len(self.items[number][1]) < LEAST_CHARS:
+                    if _stands_alone(text, start, at + 1):
+                        near[number] = 0
+                    continue
                 low, high = max(0, start - budget), start + len(self.items[number][1]) + budget
                 own = spans.setdefault(number, [])
                 if own and low <= own[-1][1]:  # overlapping surroundings are searched once
                     own[-1][0], own[-1][1] = min(low, own[-1][0]), max(high, own[-1][1])
                 else:
                     own.append([low, high])
-        near = {}
         for number, own in spans.items():
             item = self.items[number][1]
             distance = 0 if item in text else min(least_distance(item, text[low:high]) for low, high in own)
@@ -117,8 +130,8 @@ def find_items(documents: DataFrame, items: DataFrame, edits: float = 0.08, id_c
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = documents.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items, item_col, item_text):
-        found = found.unionByName(texts.mapInArrow(
-            _matches(block, edits, to_arrow_type(items.schema[item_col].dataType)), schema))
+        matches = texts.mapInArrow(_matches(block, edits, to_arrow_type(items.schema[item_col].dataType)), schema)
+        found = found.unionByName(staged(matches, "found-items"))
     return found
 
 
@@ -136,10 +149,10 @@ def _matches(block: list[tuple], edits: float, kind: pa.DataType):
 
 
 def without_items(documents: DataFrame, items: DataFrame, edits: float = 0.08, text_col: str = "text",
-                  item_col: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The documents, all columns kept, that contain none of the items."""
+                  item_col: str = "item_id", item_text: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The documents, all columns kept, that contain none of the items of at least ``least_chars`` characters."""
     place = documents.columns.index(text_col)
-    for block in item_blocks(items, item_col, item_text):
+    for block in item_blocks(items, item_col, item_text, least_chars):
         documents = documents.mapInArrow(_clean(block, edits, place), documents.schema)
     return documents
 

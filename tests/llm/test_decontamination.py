@@ -2,6 +2,7 @@
 
 import random
 
+from reelrank.llm import decontamination
 from reelrank.llm.decontamination import ItemFinder, find_items, least_distance, without_items
 
 # Made-up sentences for the tests.
@@ -54,10 +55,27 @@ def test_documents_with_odd_rows(spark):
     items = spark.createDataFrame([("x", ITEM), ("y", OTHER), ("z", None), ("s", "to see"), ("e", "")],
                                   "item_id string, text string")
     found = sorted(map(tuple, find_items(documents, items).collect()), key=str)
-    assert found == sorted([(3, "x", 0), (4, "x", 0), (4, "x", 0), (None, "y", 0)], key=str)
+    assert found == sorted([(3, "x", 0), (4, "x", 0), (4, "x", 0), (None, "y", 0), (6, "s", 0)], key=str)
     clean = without_items(documents, items)
     assert clean.columns == documents.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [1, 2, 6]
+    assert sorted(r.doc_id for r in clean.collect()) == [1, 2, 6]  # a short item alone removes nothing
+    strict = without_items(documents, items, least_chars=1)
+    assert sorted(r.doc_id for r in strict.collect()) == [1, 2]
+
+
+def test_short_items_match_word_for_word():
+    finder = ItemFinder([(1, "red fox"), (2, "7")], edits=0.5)
+    assert finder("A Red  fox, once") == {0: 0}
+    assert finder("red foxes and 17 tired foxes") == {}
+    assert finder("tired fox red fox 7") == {0: 0, 1: 0}
+
+
+def test_items_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 10)
+    documents = spark.createDataFrame([(1, ITEM), (2, OTHER), (3, f"{ITEM} {OTHER}")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", ITEM), ("y", OTHER)], "item_id string, text string")
+    assert sorted(map(tuple, find_items(documents, items).collect())) == [
+        (1, "x", 0), (2, "y", 0), (3, "x", 0), (3, "y", 0)]
 
 
 def test_empty_tables(spark):
