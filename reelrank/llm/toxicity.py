@@ -89,7 +89,8 @@ def features(words: Sequence[str]) -> np.ndarray:
         codes = np.concatenate([[START], codes, [END]])[None, :]
         index, weight = subsequences(codes, codes.shape[1])
         np.add.at(rows[i], index[0], weight[0])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
+    return rows
 
 
 def _letters_only(texts: Sequence[str]) -> list[bytes]:
@@ -145,7 +146,7 @@ def _mapped(words: Sequence[str], marks: np.ndarray, project: np.ndarray) -> np.
     """Nyström features of ``words`` over the landmark vectors ``marks``."""
     used = np.flatnonzero(marks.any(axis=0))
     onto = marks[:, used].T @ project
-    return np.concatenate([features(words[i:i + 500])[:, used] @ onto for i in range(0, len(words), 500)])
+    return np.concatenate([features(words[i:i + 250])[:, used] @ onto for i in range(0, len(words), 250)])
 
 
 class ToxicityClassifier:
@@ -177,7 +178,7 @@ class ToxicityClassifier:
             often = np.array([counts[w] for w in negative], dtype=float)
             cost = np.concatenate([places / places.sum() * len(other), np.clip(often / COMMON, 1, 10)])
             weights = _svm(np.concatenate([known, other]), y, 10 * cost)
-            self.table, self.bias = (project @ weights[:-1]) @ marks, float(weights[-1])
+            self.table, self.bias = (project @ weights[:-1]).astype(np.float32) @ marks, float(weights[-1])
             scores = self.word_scores(clean_words, np.arange(len(clean_words.start)))
             worst = [clean[i] for i in np.argsort(-scores, kind="stable")[:negatives // 2] if scores[i] > -1]
             seen = set(negative)
