@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length arrays, summed left to right."""
-    products = F.zip_with(a, b, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
 def norm(a: Column) -> Column:
     """Euclidean length of an array."""
     return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, v: acc + v * v))

@@ -1,49 +1,115 @@
-"""Blocked dense kernels: exact top-k scoring and all-pairs cosine.
-
-Both problems need a score for every (row, item) pair.  Instead of a row-level
-cross join, vectors are hashed into blocks of bounded size, each pair of
-blocks meets in one group of ``applyInPandas``, and NumPy multiplies the two
-blocks as matrices.  Only the rows that survive (a top-k, or a similarity
-threshold) leave the task, so no pair is ever materialised as a Spark row
-unless it is part of the result.  Block sizes bound the memory of one group.
+"""Blocked dense kernels: exact top-k scoring, predictions of pairs and all-pairs cosine.
+
+These problems need vectors of both sides of very many pairs.  Instead of a row-level
+join, which would copy a vector for every pair, vectors are hashed into blocks of
+bounded size, each pair of blocks meets in one group, and NumPy works on the two blocks
+as matrices.  Blocks are large, so that a vector is copied a few times only, and are
+multiplied piece by piece, which bounds the memory of one group.
+
+Products are taken in single precision first.  They only rule pairs out, with a margin
+for their rounding; whatever remains is computed again in double precision.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.functions.vectors import norm
 
+#: Vectors in one block, at most.
+ROW_BLOCK, COLUMN_BLOCK = 65_536, 262_144
+#: Fewer rows are still dealt to this many blocks, unless these would have under LEAST_ROWS rows.
+SPREAD, LEAST_ROWS = 32, 1024
+#: Rows and columns that are multiplied at once; their products fit a processor's cache.
+PIECE = 1024
+#: Relative rounding of a single-precision number.
+ROUNDING = 2.0 ** -23
+
 
 def _block_count(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))
+    return max(1, -(-n // block_size))
+
+
+def _row_blocks(n: int, block_size: int) -> int:
+    return max(_block_count(n, block_size), min(SPREAD, _block_count(n, LEAST_ROWS)))
 
 
 def _block_of(id_col: str, blocks: int, salt: int):
     return F.pmod(F.xxhash64(F.col(id_col), F.lit(salt)), F.lit(blocks)).cast("int")
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series])
+ROW, COLUMN, PAIR = range(3)
+
+
+def _meeting(rows: DataFrame, columns: DataFrame, pairs: DataFrame | None, row_blocks: int, column_blocks: int) -> DataFrame:
+    """Both sides' (id, features) and the (row, column, value) pairs, each where its blocks meet."""
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    nothing = [F.lit(None).cast("long").alias("item"), F.lit(None).cast("double").alias("value")]
+    dealt = rows.select(F.lit(ROW).alias("side"), "id", *nothing, "features",
+                        _block_of("id", row_blocks, 17).alias("rblock"), every(column_blocks).alias("cblock"))
+    dealt = dealt.unionByName(columns.select(F.lit(COLUMN).alias("side"), "id", *nothing, "features",
+                                             every(row_blocks).alias("rblock"), _block_of("id", column_blocks, 29).alias("cblock")))
+    if pairs is not None:
+        dealt = dealt.unionByName(pairs.select(
+            F.lit(PAIR).alias("side"), F.col("row").alias("id"), F.col("column").alias("item"), "value",
+            F.array().cast("array<double>").alias("features"),
+            _block_of("row", row_blocks, 17).alias("rblock"), _block_of("column", column_blocks, 29).alias("cblock")))
+    return dealt.groupBy("rblock", "cblock")
+
+
+def _vectors(table: pa.Table, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in rising order, and their vectors as rows of a matrix."""
+    part = table.filter(pc.equal(table["side"], side))
+    ids = part["id"].to_numpy()
+    if not len(ids):
+        return ids, np.zeros((0, 0))
+    order = np.argsort(ids, kind="stable")
+    return ids[order], pc.list_flatten(part["features"]).to_numpy().reshape(len(ids), -1)[order]
+
+
+def _pairs(table: pa.Table, row_ids: np.ndarray, column_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ChunkedArray]:
+    """(row, column, value) of the pairs that have both vectors, by place."""
+    part = table.filter(pc.equal(table["side"], PAIR))
+    row, has_row = _places(row_ids, part["id"].to_numpy())
+    column, has_column = _places(column_ids, part["item"].to_numpy())
+    both = has_row & has_column
+    return row[both], column[both], part["value"].filter(pa.array(both))
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id stands in the sorted ``ids``, and whether it is there."""
+    at = np.minimum(np.searchsorted(ids, wanted.astype(ids.dtype)), len(ids) - 1)
+    return at, ids[at] == wanted
+
+
+def _at_least(scores: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the finite scores that reach their row's ``low``."""
+    rows = np.flatnonzero(scores.max(axis=1) >= low)
+    scores = scores[rows]
+    row, column = np.nonzero((scores >= low[rows, None]) & (scores > -np.inf))
+    return rows[row], column
+
+
+def _products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Dot products of the given pairs; equal vectors give equal products."""
+    out = np.empty(len(rows))
+    for at in range(0, len(rows), 1 << 16):
+        part = slice(at, at + (1 << 16))
+        out[part] = (a[rows[part]] * b[columns[part]]).sum(axis=1)
+    return out
 
 
-TOPK_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()),
-    T.StructField("rid", T.LongType()),
-    T.StructField("r", T.DoubleType()),
-])
+TOPK_SCHEMA = "uid long, rid long, r double"
 
 
 def block_top_k(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None,
-                user_block_size: int = 1024, item_block_size: int = 2048) -> DataFrame:
+                user_block_size: int = ROW_BLOCK, item_block_size: int = COLUMN_BLOCK) -> DataFrame:
     """Exact top-k items per user by dot product, as (uid, rid, r) rows.
 
     ``users`` and ``items`` have (id, features).  Pairs of ``seen`` (uid, rid) are left
@@ -51,91 +117,131 @@ def block_top_k(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | No
     is masked there.  Ties order by rid ascending.  The result holds at most k rows per
     user and item block; callers re-rank.
     """
-    n_users, n_items = users.count(), items.count()
-    ub, ib = _block_count(n_users, user_block_size), _block_count(n_items, item_block_size)
-    no_item, no_features = F.lit(None).cast("long").alias("item"), F.lit(None).cast("array<double>").alias("features")
-    rows = users.select(
-        F.lit(0).alias("side"), F.col("id"), no_item, F.col("features"), _block_of("id", ub, 17).alias("ublock"),
-        F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("iblock"))
-    rows = rows.unionByName(items.select(
-        F.lit(1).alias("side"), F.col("id"), no_item, F.col("features"),
-        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"), _block_of("id", ib, 29).alias("iblock")))
-    if seen is not None:
-        rows = rows.unionByName(seen.select(
-            F.lit(2).alias("side"), F.col("uid").alias("id"), F.col("rid").alias("item"), no_features,
-            _block_of("uid", ub, 17).alias("ublock"), _block_of("rid", ib, 29).alias("iblock")))
-
-    def score_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        u, m = (pdf[pdf["side"] == side].sort_values("id", kind="stable") for side in (0, 1))
-        if len(u) == 0 or len(m) == 0:
-            return pd.DataFrame({"uid": [], "rid": [], "r": []})
-        uids, rids = u["id"].to_numpy(), m["id"].to_numpy()
-        scores = _matrix(u["features"]) @ _matrix(m["features"]).T
-        known = pdf[pdf["side"] == 2]
-        row, has_row = _places(uids, known["id"].to_numpy())
-        col, has_col = _places(rids, known["item"].to_numpy())
-        scores[row[has_row & has_col], col[has_row & has_col]] = -np.inf
-        row, col = _best_columns(scores, k)
-        return pd.DataFrame({"uid": uids[row], "rid": rids[col], "r": scores[row, col]})
-
-    return rows.groupBy("ublock", "iblock").applyInPandas(score_block, TOPK_SCHEMA)
+    blocks = _row_blocks(users.count(), user_block_size), _block_count(items.count(), item_block_size)
+    known = None if seen is None else seen.select(
+        F.col("uid").alias("row"), F.col("rid").alias("column"), F.lit(None).cast("double").alias("value"))
 
+    def score_block(table: pa.Table) -> pa.Table:
+        (uids, u), (rids, m) = _vectors(table, ROW), _vectors(table, COLUMN)
+        if not len(uids) or not len(rids):
+            return pa.table({"uid": pa.array([], "long"), "rid": pa.array([], "long"), "r": pa.array([], "double")})
+        known_row, known_column, _ = _pairs(table, uids, rids)
+        row, column, r = best_products(u, m, k, known_row, known_column)
+        return pa.table({"uid": uids[row], "rid": rids[column], "r": r})
 
-def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted id stands in the sorted ``ids``, and whether it is there."""
-    at = np.minimum(np.searchsorted(ids, wanted.astype(ids.dtype)), len(ids) - 1)
-    return at, ids[at] == wanted
+    return _meeting(users, items, known, *blocks).applyInArrow(score_block, TOPK_SCHEMA)
 
 
-def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, columns) of each row's k greatest scores above minus infinity; of equal ones the first columns."""
-    if scores.shape[1] > k:
-        least = np.partition(scores, -k, axis=1)[:, [-k]]
-        above, equal = scores > least, scores == least
-        chosen = above | (equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    else:
-        chosen = np.ones(scores.shape, dtype=bool)
-    return np.nonzero(chosen & (scores > -np.inf))
+def best_products(u: np.ndarray, m: np.ndarray, k: int, known_row: np.ndarray,
+                  known_column: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, product): for each row of ``u`` its k greatest products with rows of ``m``, without the known pairs.
+
+    Of equal products the first columns count.  Columns come in order of falling length:
+    a product is at most the product of both lengths, so a row is done once the columns
+    left are too short to beat its k-th best.
+    """
+    lengths = np.sqrt((m * m).sum(axis=1))
+    by_length = np.argsort(-lengths, kind="stable")
+    place = np.empty(len(m), dtype=np.int64)
+    place[by_length] = np.arange(len(m))
+    lengths, m32 = lengths[by_length], m[by_length].astype(np.float32)
+    margin = (u.shape[1] + 4) * ROUNDING
+    by_row = np.argsort(known_row, kind="stable")
+    known_row, known_place = known_row[by_row], place[known_column[by_row]]
+    found = []
+    for start in range(0, len(u), PIECE):
+        own = u[start:start + PIECE]
+        own32, own_lengths = own.astype(np.float32), np.sqrt((own * own).sum(axis=1))
+        a, b = np.searchsorted(known_row, [start, start + PIECE])
+        order = np.argsort(known_place[a:b], kind="stable")
+        masked_row, masked_place = known_row[a:b][order] - start, known_place[a:b][order]
+        floor = np.full(len(own), -np.inf)
+        best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+        for first in range(0, len(m), PIECE):
+            reach = own_lengths * lengths[first]
+            slack = reach * margin
+            open_rows = np.flatnonzero(~(floor > reach + slack))
+            if not len(open_rows):
+                break
+            scores = own32[open_rows] @ m32[first:first + PIECE].T
+            a, b = np.searchsorted(masked_place, [first, first + PIECE])
+            at, is_open = _places(open_rows, masked_row[a:b])
+            scores[at[is_open], masked_place[a:b][is_open] - first] = -np.inf
+            if scores.shape[1] > k and np.isneginf(floor[open_rows]).any():
+                least = np.partition(scores, -k, axis=1)[:, -k]
+                floor[open_rows] = np.maximum(floor[open_rows], least - slack[open_rows])
+            low = (floor - slack)[open_rows].astype(np.float32)
+            row, column = _at_least(scores, np.nextafter(low, np.float32(-np.inf)))
+            if not len(row):
+                continue
+            row, column = open_rows[row], by_length[column + first]
+            best = tuple(map(np.concatenate, zip(best, (row, column, _products(own, m, row, column)))))
+            order = np.lexsort((best[1], -best[2], best[0]))
+            rank = np.arange(len(order)) - np.searchsorted(best[0][order], best[0][order])
+            best = tuple(x[order[rank < k]] for x in best)
+            last = rank[rank < k] == k - 1
+            floor[best[0][last]] = best[2][last]
+        found.append((best[0] + start, *best[1:]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def block_predictions(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """(uid, mid, score, prediction) for every row (uid, mid, score) of ``pairs`` with both vectors.
+
+    Each row travels once and without vectors.
+    """
+    blocks = _row_blocks(users.count(), ROW_BLOCK), _block_count(items.count(), COLUMN_BLOCK)
+    asked = pairs.select(F.col("uid").alias("row"), F.col("mid").alias("column"), F.col("score").cast("double").alias("value"))
 
+    def predict(table: pa.Table) -> pa.Table:
+        (uids, u), (mids, m) = _vectors(table, ROW), _vectors(table, COLUMN)
+        if not len(uids) or not len(mids):
+            return pa.table({"uid": pa.array([], "long"), "mid": pa.array([], "long"),
+                             "score": pa.array([], "double"), "prediction": pa.array([], "double")})
+        row, column, score = _pairs(table, uids, mids)
+        return pa.table({"uid": uids[row], "mid": mids[column], "score": score, "prediction": _products(u, m, row, column)})
 
-PAIRS_SCHEMA = T.StructType([
-    T.StructField("mid", T.LongType()),
-    T.StructField("rid", T.LongType()),
-    T.StructField("sim", T.DoubleType()),
-])
+    return _meeting(users, items, asked, *blocks).applyInArrow(predict, "uid long, mid long, score double, prediction double")
 
 
-def block_cosine_pairs(vectors: DataFrame, min_sim: float, block_size: int = 2048) -> DataFrame:
-    """All ordered pairs of different ids with cosine strictly above ``min_sim``.
+def block_cosine_lists(vectors: DataFrame, min_sim: float, row_block_size: int = 16_384,
+                       column_block_size: int = COLUMN_BLOCK) -> DataFrame:
+    """(mid, recs): each id's other ids with cosine strictly above ``min_sim``, as (rid, r), best first.
 
-    Zero vectors have no cosine and take no part.  Block pairs (i, j) with
-    i <= j are scored once and both directions are emitted.
+    Zero vectors have no cosine and take no part; ids without a similar one have no row.
+    Lists leave a group complete unless the vectors fill several column blocks.
     """
-    usable = vectors.select("id", "features", norm(F.col("features")).alias("_norm")).where(F.col("_norm") > 0)
-    nb = _block_count(usable.count(), block_size)
-    own = _block_of("id", nb, 41)
-    other = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("other")
-    spread = usable.select("id", "features", "_norm", own.alias("own"), other)
-    rows = spread.select(
-        "id", "features", "_norm",
-        F.least("own", "other").alias("bi"), F.greatest("own", "other").alias("bj"),
-        (F.col("own") <= F.col("other")).alias("left"))
-
-    def pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        bi, bj = pdf["bi"].iloc[0], pdf["bj"].iloc[0]
-        left = pdf[pdf["left"]] if bi != bj else pdf
-        right = pdf[~pdf["left"]] if bi != bj else pdf
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"mid": [], "rid": [], "sim": []})
-        a = _matrix(left["features"]) / left["_norm"].to_numpy()[:, None]
-        b = _matrix(right["features"]) / right["_norm"].to_numpy()[:, None]
-        sims = a @ b.T
-        mask = sims > min_sim
-        if bi == bj:
-            mask &= np.triu(np.ones_like(mask, dtype=bool), k=1)
-        ii, jj = np.nonzero(mask)
-        la, rb, s = left["id"].to_numpy()[ii], right["id"].to_numpy()[jj], sims[ii, jj]
-        return pd.DataFrame({"mid": np.concatenate([la, rb]), "rid": np.concatenate([rb, la]),
-                             "sim": np.concatenate([s, s])})
-
-    return rows.groupBy("bi", "bj").applyInPandas(pair_block, PAIRS_SCHEMA)
+    length = norm(F.col("features"))
+    units = vectors.where(length > 0).select("id", F.transform("features", lambda x: x / length).alias("features"))
+    n = units.count()
+    blocks = _row_blocks(n, row_block_size), _block_count(n, column_block_size)
+
+    def similar(table: pa.Table) -> pa.Table:
+        (mids, a), (rids, b) = _vectors(table, ROW), _vectors(table, COLUMN)
+        a32, b32, parts = a.astype(np.float32), b.astype(np.float32), []
+        low = np.full(PIECE, min_sim - (a.shape[1] + 4) * ROUNDING, dtype=np.float32)
+        for i in range(0, len(a), PIECE):
+            found = []
+            for j in range(0, len(b), PIECE):
+                scores = a32[i:i + PIECE] @ b32[j:j + PIECE].T
+                row, column = _at_least(scores, low[:len(scores)])
+                found.append((row + i, column + j))
+            row, column = map(np.concatenate, zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 2
+            sim = _products(a, b, row, column)
+            kept = (sim > min_sim) & (mids[row] != rids[column])
+            row, column, sim = row[kept], column[kept], sim[kept]
+            order = np.lexsort((column, -sim, row))
+            parts.append((row[order], rids[column[order]], sim[order]))
+        row, rid, sim = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),)
+        starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, dtype=np.int64)
+        recs = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)], pa.int32()),
+                                        pa.StructArray.from_arrays([pa.array(rid, pa.int64()), pa.array(sim)], ["rid", "r"]))
+        return pa.table({"mid": pa.array(mids[row[starts]], pa.int64()), "recs": recs})
+
+    lists = _meeting(units, units, None, *blocks).applyInArrow(similar, "mid long, recs array<struct<rid:long,r:double>>")
+    if blocks[1] == 1:
+        return lists
+    parts = F.flatten(F.collect_list("recs"))
+    ordered = F.array_sort(F.transform(parts, lambda e: F.struct((-e["r"]).alias("far"), e["rid"].alias("rid"))))
+    return lists.groupBy("mid").agg(ordered.alias("l")).select(
+        "mid", F.transform("l", lambda e: F.struct(e["rid"].alias("rid"), (-e["far"]).alias("r"))).alias("recs"))

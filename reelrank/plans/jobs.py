@@ -92,8 +92,7 @@ def offline_recommendation_job(spark: SparkSession, ratings: DataFrame, movies:
     scored = ratings.where(F.col("score").isNotNull())
     top = factors.user_top_recs(scored, movies, users, items, k)
     overwrite_parquet(factors.lists_for_all(scored, factors.user_recs_lists(top)), f"{store}/user_recs")
-    edges = factors.item_similarity(items, min_sim)
-    overwrite_parquet(factors.movie_neighbour_lists(edges), f"{store}/movie_recs")
+    overwrite_parquet(factors.movie_neighbour_lists(items, min_sim), f"{store}/movie_recs")
     return spark.read.parquet(f"{store}/user_recs")
 
 

@@ -43,10 +43,6 @@ def _documents(spark, data_dir) -> DataFrame:
     return catalog.search_documents(catalog.movies_with_tags(movies, catalog.tags_per_movie(tags)))
 
 
-def _edges(spark, data_dir) -> DataFrame:
-    return factors.item_similarity(_t(spark, data_dir).movie_factors)
-
-
 def _stored_edges(spark, data_dir) -> DataFrame:
     """The similarity pairs as the real-time side reads them: out of the stored neighbour lists."""
     return factors.similarity_edges(movie_neighbour_lists(spark, data_dir))
@@ -256,12 +252,12 @@ def user_recs_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _edges(spark, data_dir)
+    return factors.item_similarity(_t(spark, data_dir).movie_factors)
 
 
 def movie_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_folder(spark, "movie_recs")
-    overwrite_parquet(factors.movie_neighbour_lists(_edges(spark, data_dir)), target)
+    overwrite_parquet(factors.movie_neighbour_lists(_t(spark, data_dir).movie_factors), target)
     return spark.read.parquet(target)
 
 
