@@ -1,21 +1,17 @@
 """Movies whose texts are most alike, by weighted words, for movies that nobody has rated.
 
 A word weighs its occurrences times ``ln((N + 1) / (df + 1))``, and similarity is the
-cosine of two movies' weights.  The best matches are found through an inverted index
-without pairing movies that only share common words:
-
-1. Each new movie's rarest words are looked up first.  The scores these words alone
-   reach are lower bounds, so the 20th best is a score that every match must beat.
-2. A word adds at most the new movie's weight times the word's greatest weight among
-   the rated movies.  The commonest words are set aside as long as all they can add
-   stays below that score; movies that share no other word cannot be a match.
-3. The remaining words give candidates, of which only those that the words set aside
-   could still lift above the score are scored in full.
+cosine of two movies' weights.  Pairs that share a word are never made into rows: blocks
+of new movies meet blocks of rated ones, and each task adds up the shared words of its
+block by an inverted index.  Only a new movie's best matches in each block leave it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import simple_lower
@@ -24,8 +20,10 @@ from reelrank.operators.ranking import top_k
 from reelrank.sources.store import written
 
 TEXT_COLUMNS = ("name", "descri", "genres", "actors", "directors", "tags")
-#: Rows of the index that a movie's rarest words are looked up in first, for each match wanted.
-FIRST_LOOKUPS = 8
+#: Movies in one block, at most.
+NEW_BLOCK, RATED_BLOCK = 16_384, 32_768
+#: Fewer rated movies are still dealt to this many blocks, unless these would have under LEAST_RATED movies.
+SPREAD, LEAST_RATED = 32, 256
 #: Scores closer than this are equal; sums in another order differ by less.
 DECIMALS = 12
 
@@ -50,37 +48,58 @@ def word_weights(documents: DataFrame) -> DataFrame:
 
 def cold_start_neighbours(documents: DataFrame, ratings: DataFrame, k: int = 20) -> DataFrame:
     """(mid, rid, sim, rank): for each document's movie without ratings, the ``k`` rated movies most like it."""
-    words = written(word_weights(documents), "word-weights")
+    texts = written(word_weights(documents).groupBy("mid").agg(F.collect_list("word").alias("words"), F.collect_list("w").alias("ws")),
+                    "word-weights")
     rated_ids = ratings.select("mid").distinct()
-    rated = words.join(rated_ids, "mid", "left_semi").select(F.col("mid").alias("rid"), "word", F.col("w").alias("v"))
-    most = rated.groupBy("word").agg(F.max("v").alias("most"), F.count(F.lit(1)).alias("held"))
-    by_rarity = Window.partitionBy("mid").orderBy("held", "word")
-    new = written(words.join(rated_ids, "mid", "left_anti").join(most, "word")
-                  .withColumn("before", F.sum("held").over(by_rarity) - F.col("held"))
-                  .select("mid", "word", "w", "held", (F.col("w") * F.col("most")).alias("bound"), "before"), "new-words")
-
-    product = F.sum(F.col("w") * F.col("v"))
-    first = (new.where(F.col("before") < FIRST_LOOKUPS * k).join(rated, "word")
-             .groupBy("mid", "rid").agg(product.alias("part")))
-    to_beat = top_k(first, ["mid"], [F.desc("part")], k).where(F.col("rank") == k).select("mid", F.col("part").alias("floor"))
-
-    commonest = Window.partitionBy("mid").orderBy(F.desc("held"), F.desc("word"))
-    floor = F.coalesce("floor", F.lit(0.0)) * (1 - 1e-9)
-    judged = written(new.join(to_beat, "mid", "left")
-                     .withColumn("aside", F.sum("bound").over(commonest) < floor)
-                     .select("mid", "word", "w", "bound", "aside", floor.alias("floor")), "judged-words")
-    rest = judged.where("aside").groupBy("mid").agg(F.sum("bound").alias("more"))
-    candidates = (judged.where(~F.col("aside")).join(rated, "word")
-                  .groupBy("mid", "rid").agg(product.alias("part"), F.first("floor").alias("floor"))
-                  .join(rest, "mid", "left").where(F.col("part") + F.coalesce("more", F.lit(0.0)) >= F.col("floor"))
-                  .select("mid", "rid", "part"))
-    added = (candidates.select("mid", "rid").join(judged.where("aside").select("mid", "word", "w"), "mid")
-             .join(rated, ["rid", "word"]).groupBy("mid", "rid").agg(product.alias("part")))
-    scored = (candidates.unionByName(added).groupBy("mid", "rid").agg(F.sum("part").alias("sim")).where("sim > 0"))
+    new, rated = texts.join(rated_ids, "mid", "left_anti"), texts.join(rated_ids, "mid", "left_semi")
+    n_new, n_rated = new.count(), rated.count()
+    new_blocks = max(1, -(-n_new // NEW_BLOCK))
+    rated_blocks = max(1, -(-n_rated // RATED_BLOCK), min(SPREAD, n_rated // LEAST_RATED))
+
+    def own(blocks: int):
+        return F.pmod(F.xxhash64("mid"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    dealt = new.select(F.lit(False).alias("rated"), "mid", "words", "ws", own(new_blocks).alias("a"), every(rated_blocks).alias("b"))
+    dealt = dealt.unionByName(rated.select(
+        F.lit(True).alias("rated"), "mid", "words", "ws", every(new_blocks).alias("a"), own(rated_blocks).alias("b")))
+
+    def match(table: pa.Table) -> pa.Table:
+        return best_matches(table.filter(pc.invert(table["rated"])), table.filter(table["rated"]), k)
+
+    scored = dealt.groupBy("a", "b").applyInArrow(match, "mid long, rid long, sim double")
     return (top_k(scored, ["mid"], [F.desc(F.round("sim", DECIMALS)), F.asc("rid")], k)
             .select("mid", "rid", "sim", "rank"))
 
 
+def best_matches(new: pa.Table, rated: pa.Table, k: int) -> pa.Table:
+    """(mid, rid, sim): the ``k`` rated movies most like each new one, and all that equal the last of them."""
+    words = pc.list_flatten(rated["words"])
+    known = pc.unique(words)
+    code = pc.index_in(words, value_set=known).to_numpy()
+    order = np.argsort(code, kind="stable")
+    holder = np.repeat(np.arange(len(rated)), pc.list_value_length(rated["words"]).to_numpy())[order]
+    weight = pc.list_flatten(rated["ws"]).to_numpy()[order]
+    starts = np.searchsorted(code[order], np.arange(len(known) + 1))
+    asked = pc.fill_null(pc.index_in(pc.list_flatten(new["words"]), value_set=known), -1).to_numpy()
+    asked_weight = pc.list_flatten(new["ws"]).to_numpy()
+    ends = np.cumsum(pc.list_value_length(new["words"]).to_numpy())
+    mids, rids, found = new["mid"].to_numpy(), rated["mid"].to_numpy(), []
+    for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        sims = np.zeros(len(rids))
+        for c, w in zip(asked[start:end], asked_weight[start:end]):
+            if c >= 0:
+                held = slice(starts[c], starts[c + 1])
+                sims[holder[held]] += w * weight[held]  # a movie holds a word once
+        least = np.partition(sims, -k)[-k] if len(sims) > k else 0.0
+        near = np.flatnonzero((sims > 0) & (sims >= least - 10.0 ** (1 - DECIMALS)))
+        found.append((np.full(len(near), mids[i]), rids[near], sims[near]))
+    mid, rid, sim = map(np.concatenate, zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),)
+    return pa.table({"mid": pa.array(mid, pa.int64()), "rid": pa.array(rid, pa.int64()), "sim": pa.array(sim, pa.float64())})
+
+
 def new_movie_vectors(neighbours: DataFrame, movie_factors: DataFrame) -> DataFrame:
     """(id, features) of new movies: the mean of their neighbours' vectors, weighted by similarity.
 
