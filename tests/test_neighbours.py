@@ -3,6 +3,7 @@
 from reelrank.operators.factors import neighbours
 from reelrank.operators.realtime import candidate_evidence, top_unseen_similar
 from reelrank.operators.replay import step_candidates
+from reelrank.operators.serving import explained_lists
 
 
 def _near(spark):
@@ -38,3 +39,11 @@ def test_replay_goes_on_to_all_neighbours_when_the_first_are_seen(spark):
     stored = spark.createDataFrame([(8, mid) for mid in (2, 3, 4, 5)], "uid long, mid long")
     found = step_candidates(histories, seq, stored, _near(spark), k=2, spare=1).collect()
     assert sorted((r.step, r.rid) for r in found) == [(20, 6), (20, 7), (30, 7), (30, 8)]
+
+
+def test_reasons_are_the_nearest_liked_movie_even_for_users_who_like_nothing(spark):
+    edges = spark.createDataFrame([(3, 1, 0.7), (4, 1, 0.9), (5, 1, 0.9), (6, 1, 0.95)], "mid long, rid long, sim double")
+    served = spark.createDataFrame([(8, [1, 2]), (9, [1]), (10, [])], "uid long, recs array<long>")
+    ratings = spark.createDataFrame([(8, 3, 5.0), (8, 5, 4.0), (8, 4, 4.0), (8, 6, 1.0), (9, 4, 2.0)], "uid long, mid long, score double")
+    found = explained_lists(served, ratings, ratings.limit(0), edges).collect()
+    assert {(r.uid, r.pos, r.rid, r.because, r.sim) for r in found} == {(8, 1, 1, 4, 0.9), (8, 2, 2, None, None), (9, 1, 1, None, None)}
