@@ -3,8 +3,9 @@
 These problems need vectors of both sides of very many pairs.  Instead of a row-level
 join, which would copy a vector for every pair, vectors are hashed into blocks of
 bounded size, each pair of blocks meets in one group, and NumPy works on the two blocks
-as matrices.  Blocks are large, so that a vector is copied a few times only, and are
-multiplied piece by piece, which bounds the memory of one group.
+as matrices.  A vector travels once to every block it meets, so there are only as many
+blocks as tasks run at once, or as their size asks for.  Each pair of blocks has a task
+of its own.  Blocks are multiplied piece by piece, which bounds the memory of one group.
 
 Products are taken in single precision first.  They only rule pairs out, with a margin
 for their rounding; whatever remains is computed again in double precision.
@@ -12,6 +13,8 @@ for their rounding; whatever remains is computed again in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import norm
+from reelrank.operators.ranking import top_k
 
 #: Vectors in one block, at most.
 ROW_BLOCK, COLUMN_BLOCK = 65_536, 262_144
-#: Fewer rows are still dealt to this many blocks, unless these would have under LEAST_ROWS rows.
+#: Fewer rows are still dealt to one block for each task that runs at once, up to this many,
+#: unless these would have under LEAST_ROWS rows.
 SPREAD, LEAST_ROWS = 32, 1024
 #: Rows and columns that are multiplied at once; their products fit a processor's cache.
 PIECE = 1024
@@ -34,8 +39,9 @@ def _block_count(n: int, block_size: int) -> int:
     return max(1, -(-n // block_size))
 
 
-def _row_blocks(n: int, block_size: int) -> int:
-    return max(_block_count(n, block_size), min(SPREAD, _block_count(n, LEAST_ROWS)))
+def _row_blocks(rows: DataFrame, n: int, block_size: int) -> int:
+    at_once = min(SPREAD, rows.sparkSession.sparkContext.defaultParallelism)
+    return max(_block_count(n, block_size), min(at_once, _block_count(n, LEAST_ROWS)))
 
 
 def _block_of(id_col: str, blocks: int, salt: int):
@@ -60,7 +66,9 @@ def _meeting(rows: DataFrame, columns: DataFrame, pairs: DataFrame | None, row_b
             F.lit(PAIR).alias("side"), F.col("row").alias("id"), F.col("column").alias("item"), "value",
             F.array().cast("array<double>").alias("features"),
             _block_of("row", row_blocks, 17).alias("rblock"), _block_of("column", column_blocks, 29).alias("cblock")))
-    return dealt.groupBy("rblock", "cblock")
+    meeting = (F.col("rblock") * column_blocks + F.col("cblock")).alias("meeting")
+    return (dealt.select("side", "id", "item", "value", "features", meeting)
+            .repartitionById(row_blocks * column_blocks, "meeting").groupBy("meeting"))
 
 
 def _vectors(table: pa.Table, side: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +98,8 @@ def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _at_least(scores: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of the finite scores that reach their row's ``low``."""
-    rows = np.flatnonzero(scores.max(axis=1) >= low)
-    scores = scores[rows]
-    row, column = np.nonzero((scores >= low[rows, None]) & (scores > -np.inf))
-    return rows[row], column
+    reached = scores >= np.maximum(low, np.finfo(scores.dtype).min)[:, None]
+    return np.divmod(np.flatnonzero(reached), scores.shape[1])
 
 
 def _products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -105,31 +111,35 @@ def _products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarra
     return out
 
 
-TOPK_SCHEMA = "uid long, rid long, r double"
+TOPK_SCHEMA = "uid long, rid long, r double, rank int"
 
 
 def block_top_k(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None,
                 user_block_size: int = ROW_BLOCK, item_block_size: int = COLUMN_BLOCK) -> DataFrame:
-    """Exact top-k items per user by dot product, as (uid, rid, r) rows.
+    """Exact top-k items per user by dot product, as (uid, rid, r, rank) rows.
 
     ``users`` and ``items`` have (id, features).  Pairs of ``seen`` (uid, rid) are left
     out before the limit: each goes to the one group where its user meets its item, and
-    is masked there.  Ties order by rid ascending.  The result holds at most k rows per
-    user and item block; callers re-rank.
+    is masked there.  Ties order by rid ascending.  Ranks are final where a user meets all
+    items at once; with several item blocks, the k best of each are ranked again.
     """
-    blocks = _row_blocks(users.count(), user_block_size), _block_count(items.count(), item_block_size)
+    blocks = _row_blocks(users, users.count(), user_block_size), _block_count(items.count(), item_block_size)
     known = None if seen is None else seen.select(
         F.col("uid").alias("row"), F.col("rid").alias("column"), F.lit(None).cast("double").alias("value"))
 
     def score_block(table: pa.Table) -> pa.Table:
         (uids, u), (rids, m) = _vectors(table, ROW), _vectors(table, COLUMN)
         if not len(uids) or not len(rids):
-            return pa.table({"uid": pa.array([], "long"), "rid": pa.array([], "long"), "r": pa.array([], "double")})
-        known_row, known_column, _ = _pairs(table, uids, rids)
-        row, column, r = best_products(u, m, k, known_row, known_column)
-        return pa.table({"uid": uids[row], "rid": rids[column], "r": r})
+            row, column, r = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+            uids = rids = row
+        else:
+            known_row, known_column, _ = _pairs(table, uids, rids)
+            row, column, r = best_products(u, m, k, known_row, known_column)
+        rank = np.arange(1, len(row) + 1) - np.searchsorted(row, row)
+        return pa.table({"uid": uids[row], "rid": rids[column], "r": r, "rank": rank.astype(np.int32)})
 
-    return _meeting(users, items, known, *blocks).applyInArrow(score_block, TOPK_SCHEMA)
+    best = _meeting(users, items, known, *blocks).applyInArrow(score_block, TOPK_SCHEMA)
+    return best if blocks[1] == 1 else top_k(best.drop("rank"), ["uid"], [F.desc("r"), F.asc("rid")], k)
 
 
 def best_products(u: np.ndarray, m: np.ndarray, k: int, known_row: np.ndarray,
@@ -190,7 +200,7 @@ def block_predictions(pairs: DataFrame, users: DataFrame, items: DataFrame) -> D
 
     Each row travels once and without vectors.
     """
-    blocks = _row_blocks(users.count(), ROW_BLOCK), _block_count(items.count(), COLUMN_BLOCK)
+    blocks = _row_blocks(users, users.count(), ROW_BLOCK), _block_count(items.count(), COLUMN_BLOCK)
     asked = pairs.select(F.col("uid").alias("row"), F.col("mid").alias("column"), F.col("score").cast("double").alias("value"))
 
     def predict(table: pa.Table) -> pa.Table:
@@ -204,21 +214,26 @@ def block_predictions(pairs: DataFrame, users: DataFrame, items: DataFrame) -> D
     return _meeting(users, items, asked, *blocks).applyInArrow(predict, "uid long, mid long, score double, prediction double")
 
 
-def block_cosine_lists(vectors: DataFrame, min_sim: float, row_block_size: int = 16_384,
+def block_cosine_lists(vectors: DataFrame, min_sim: float, row_block_size: int = ROW_BLOCK,
                        column_block_size: int = COLUMN_BLOCK) -> DataFrame:
     """(mid, recs): each id's other ids with cosine strictly above ``min_sim``, as (rid, r), best first.
 
     Zero vectors have no cosine and take no part; ids without a similar one have no row.
-    Lists leave a group complete unless the vectors fill several column blocks.
+    Lists leave a group complete unless the vectors fill several column blocks, and a
+    piece at a time, so a group never holds all of its lists.
     """
     length = norm(F.col("features"))
     units = vectors.where(length > 0).select("id", F.transform("features", lambda x: x / length).alias("features"))
     n = units.count()
-    blocks = _row_blocks(n, row_block_size), _block_count(n, column_block_size)
+    blocks = _row_blocks(units, n, row_block_size), _block_count(n, column_block_size)
 
-    def similar(table: pa.Table) -> pa.Table:
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
         (mids, a), (rids, b) = _vectors(table, ROW), _vectors(table, COLUMN)
-        a32, b32, parts = a.astype(np.float32), b.astype(np.float32), []
+        del table
+        if not len(mids) or not len(rids):
+            return
+        a32, b32 = a.astype(np.float32), b.astype(np.float32)
         low = np.full(PIECE, min_sim - (a.shape[1] + 4) * ROUNDING, dtype=np.float32)
         for i in range(0, len(a), PIECE):
             found = []
@@ -226,17 +241,16 @@ def block_cosine_lists(vectors: DataFrame, min_sim: float, row_block_size: int =
                 scores = a32[i:i + PIECE] @ b32[j:j + PIECE].T
                 row, column = _at_least(scores, low[:len(scores)])
                 found.append((row + i, column + j))
-            row, column = map(np.concatenate, zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 2
+            row, column = map(np.concatenate, zip(*found))
             sim = _products(a, b, row, column)
             kept = (sim > min_sim) & (mids[row] != rids[column])
             row, column, sim = row[kept], column[kept], sim[kept]
             order = np.lexsort((column, -sim, row))
-            parts.append((row[order], rids[column[order]], sim[order]))
-        row, rid, sim = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0),)
-        starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, dtype=np.int64)
-        recs = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)], pa.int32()),
-                                        pa.StructArray.from_arrays([pa.array(rid, pa.int64()), pa.array(sim)], ["rid", "r"]))
-        return pa.table({"mid": pa.array(mids[row[starts]], pa.int64()), "recs": recs})
+            row, rid, sim = row[order], rids[column[order]], sim[order]
+            starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, dtype=np.int64)
+            recs = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)], pa.int32()),
+                                            pa.StructArray.from_arrays([pa.array(rid, pa.int64()), pa.array(sim)], ["rid", "r"]))
+            yield pa.RecordBatch.from_arrays([pa.array(mids[row[starts]], pa.int64()), recs], ["mid", "recs"])
 
     lists = _meeting(units, units, None, *blocks).applyInArrow(similar, "mid long, recs array<struct<rid:long,r:double>>")
     if blocks[1] == 1:

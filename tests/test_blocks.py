@@ -43,6 +43,14 @@ def test_users_with_fewer_unseen_movies_than_wanted(spark, vectors):
     assert sorted(r["rid"] for r in found) == [88, 89]
 
 
+def test_lists_leave_a_block_in_their_final_order(spark, vectors):
+    users, movies = (_table(spark, v) for v in vectors)
+    top = factors.top_recs(users, movies, 4)
+    assert "Window" not in _plan(top)
+    parts = block_top_k(users, movies, 4, user_block_size=25, item_block_size=25)
+    assert sorted(map(tuple, top.collect())) == sorted(map(tuple, parts.collect()))
+
+
 def test_predictions_send_ratings_without_vectors(spark, vectors):
     users, movies = vectors
     ratings = spark.createDataFrame([(1, 2, 4.0), (1, 2, 3.0), (7, 80, None), (7, 500, 1.0)], "uid long, mid long, score double")
