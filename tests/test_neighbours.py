@@ -16,6 +16,17 @@ def test_neighbours_are_one_row_for_each_movie_best_first(spark):
     assert rows[1][0] == list(range(2, 12)) and rows[5] == ([1, 7], [0.9, 0.7]) and rows[6] == ([7], [0.8])
 
 
+def test_stored_lists_need_no_grouping(spark):
+    pairs = [(1, 2, 0.9), (1, 3, 0.7), (2, 1, 0.9), (3, 1, 0.7)]
+    lists = spark.createDataFrame([(1, [(2, 0.9), (3, 0.7)]), (2, [(1, 0.9)]), (3, [(1, 0.7)])],
+                                  "mid long, recs array<struct<rid:bigint,r:double>>")
+    found = neighbours(lists)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for of, to in (("mid", "rid"), ("rid", "mid")):
+        grouped = neighbours(spark.createDataFrame(pairs, "mid long, rid long, sim double"), of, to)
+        assert sorted(found.collect()) == sorted(grouped.collect())
+
+
 def test_seen_movies_go_before_the_limit(spark):
     newest = spark.createDataFrame([(8, 1), (9, 1), (10, 3)], "uid long, mid long")
     seen = spark.createDataFrame([(8, 2), (8, 2), (8, 4), (8, 99)], "uid long, mid long")
