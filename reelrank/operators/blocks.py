@@ -51,20 +51,24 @@ def _block_of(id_col: str, blocks: int, salt: int):
 ROW, COLUMN, PAIR = range(3)
 
 
-def _meeting(rows: DataFrame, columns: DataFrame, pairs: DataFrame | None, row_blocks: int, column_blocks: int) -> DataFrame:
-    """Both sides' (id, features) and the (row, column, value) pairs, each where its blocks meet."""
+def _meeting(rows: DataFrame | None, columns: DataFrame, pairs: DataFrame | None, row_blocks: int, column_blocks: int) -> DataFrame:
+    """Both sides' (id, features) and the (row, column, value) pairs, each where its blocks meet.
+
+    Pairs may have numbers of their own in ``features``.
+    """
     def every(blocks: int):
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     nothing = [F.lit(None).cast("long").alias("item"), F.lit(None).cast("double").alias("value")]
-    dealt = rows.select(F.lit(ROW).alias("side"), "id", *nothing, "features",
-                        _block_of("id", row_blocks, 17).alias("rblock"), every(column_blocks).alias("cblock"))
-    dealt = dealt.unionByName(columns.select(F.lit(COLUMN).alias("side"), "id", *nothing, "features",
-                                             every(row_blocks).alias("rblock"), _block_of("id", column_blocks, 29).alias("cblock")))
+    dealt = columns.select(F.lit(COLUMN).alias("side"), "id", *nothing, "features",
+                           every(row_blocks).alias("rblock"), _block_of("id", column_blocks, 29).alias("cblock"))
+    if rows is not None:
+        dealt = dealt.unionByName(rows.select(F.lit(ROW).alias("side"), "id", *nothing, "features",
+                                              _block_of("id", row_blocks, 17).alias("rblock"), every(column_blocks).alias("cblock")))
     if pairs is not None:
+        numbers = F.col("features") if "features" in pairs.columns else F.array().cast("array<double>").alias("features")
         dealt = dealt.unionByName(pairs.select(
-            F.lit(PAIR).alias("side"), F.col("row").alias("id"), F.col("column").alias("item"), "value",
-            F.array().cast("array<double>").alias("features"),
+            F.lit(PAIR).alias("side"), F.col("row").alias("id"), F.col("column").alias("item"), "value", numbers,
             _block_of("row", row_blocks, 17).alias("rblock"), _block_of("column", column_blocks, 29).alias("cblock")))
     meeting = (F.col("rblock") * column_blocks + F.col("cblock")).alias("meeting")
     return (dealt.select("side", "id", "item", "value", "features", meeting)
@@ -214,6 +218,47 @@ def block_predictions(pairs: DataFrame, users: DataFrame, items: DataFrame) -> D
     return _meeting(users, items, asked, *blocks).applyInArrow(predict, "uid long, mid long, score double, prediction double")
 
 
+def block_sums(pairs: DataFrame, items: DataFrame, users: int, user_block_size: int = ROW_BLOCK // 2,
+               item_block_size: int = COLUMN_BLOCK) -> DataFrame:
+    """(uid, n, sums): for each user and block of items, what a least-squares fit of the user's vector needs.
+
+    ``pairs`` has one row (uid, mid, times, total) for each user and item: how often the
+    user rated it, and the sum of these scores.  ``sums`` holds the upper triangle of the
+    sum of ``times * v v'`` and then the sum of ``total * v``; ``n`` is the sum of ``times``.
+    ``users`` is about how many users there are.  Pairs travel without vectors.
+    """
+    at_once = min(SPREAD, items.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(_block_count(users, user_block_size), min(at_once, _block_count(users, LEAST_ROWS))), _block_count(items.count(), item_block_size)
+    asked = pairs.select(F.col("uid").alias("row"), F.col("mid").alias("column"), F.col("total").cast("double").alias("value"),
+                         F.array(F.col("times").cast("double")).alias("features"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        mids, v = _vectors(table, COLUMN)
+        part = table.filter(pc.equal(table["side"], PAIR))
+        del table
+        if not len(mids) or not len(part):
+            return
+        place, known = _places(mids, part["item"].to_numpy())
+        order = np.argsort(part["id"].to_numpy(), kind="stable")
+        order = order[known[order]]
+        uid, place = part["id"].to_numpy()[order], place[order]
+        times, total = pc.list_flatten(part["features"]).to_numpy()[order], part["value"].to_numpy()[order]
+        upper = np.triu_indices(v.shape[1])
+        starts = np.flatnonzero(np.r_[True, uid[1:] != uid[:-1]]) if len(uid) else np.zeros(0, dtype=np.int64)
+        ends = np.r_[starts[1:], len(uid)]
+        for at in range(0, len(starts), PIECE):
+            sums, n = [], []
+            for a, b in zip(starts[at:at + PIECE], ends[at:at + PIECE]):
+                own = v[place[a:b]]
+                sums.append(np.concatenate([((own.T * times[a:b]) @ own)[upper], total[a:b] @ own]))
+                n.append(int(times[a:b].sum()))
+            yield pa.RecordBatch.from_arrays([pa.array(uid[starts[at:at + PIECE]]), pa.array(n, pa.int64()),
+                                              pa.array(sums, pa.list_(pa.float64()))], ["uid", "n", "sums"])
+
+    return _meeting(None, items, asked, *blocks).applyInArrow(add_up, "uid long, n long, sums array<double>")
+
+
 def block_cosine_lists(vectors: DataFrame, min_sim: float, row_block_size: int = ROW_BLOCK,
                        column_block_size: int = COLUMN_BLOCK) -> DataFrame:
     """(mid, recs): each id's other ids with cosine strictly above ``min_sim``, as (rid, r), best first.

@@ -2,9 +2,9 @@
 
 With fixed movie vectors, a user's best vector is the solution of one small linear
 system, built from the sums of ``v v'`` and ``score * v`` over the user's ratings.
-Sums can be taken in parts: rating rows are spread over tasks of even size, wherever
-their users fall, each task adds up what it has, and the parts meet per user.  A user
-with very many ratings is therefore shared by several tasks.
+Sums are taken where blocks of users meet blocks of movies, so a movie's vector travels
+once to each block of users and not with every rating.  Repeated ratings of a movie are
+one row by then, so no user has more rows than there are movies.
 """
 
 from __future__ import annotations
@@ -17,52 +17,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.blocks import COLUMN_BLOCK, block_sums
+
 
 def _rows_of(column: pa.Array) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def fold_in_users(triples: DataFrame, movie_factors: DataFrame, reg: float = 0.01) -> DataFrame:
+def fold_in_users(triples: DataFrame, movie_factors: DataFrame, reg: float = 0.01,
+                  users: int | None = None, movie_block_size: int = COLUMN_BLOCK) -> DataFrame:
     """(id, features, n): each user's vector for its ratings (uid, mid, score).
 
     The vector u minimises the sum of ``(score - u.v)^2`` over the user's n rows, plus
     ``reg * n * |u|^2``.  Every row counts, repeats included; rows without a score or
     without a movie vector do not, and users without any other row have no vector.
+    ``users`` is about how many users there are, where the caller knows it.
     """
-    pairs = (triples.where(F.col("score").isNotNull()).groupBy("uid", "mid")
-             .agg(F.count(F.lit(1)).alias("times"), F.sum("score").alias("total")))
-    vectors = movie_factors.select(F.col("id").alias("mid"), F.col("features").cast("array<double>").alias("v"))
-    rows = pairs.join(vectors, "mid").select("uid", "times", "total", "v").hint("rebalance", F.col("uid"))
+    scored = triples.where(F.col("score").isNotNull())
+    pairs = scored.groupBy("uid", "mid").agg(F.count(F.lit(1)).alias("times"), F.sum("score").alias("total"))
+    vectors = movie_factors.select("id", F.col("features").cast("array<double>").alias("features"))
+    if users is None:
+        users = scored.agg(F.approx_count_distinct("uid")).first()[0]
+    sums = block_sums(pairs, vectors, users, item_block_size=movie_block_size)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            uid, times, total = (batch.column(i).to_numpy() for i in range(3))
-            v = _rows_of(batch.column(3))
-            upper = np.triu_indices(v.shape[1])
-            starts = np.flatnonzero(np.r_[True, uid[1:] != uid[:-1]])
-            sums = []
-            for a, b in zip(starts, [*starts[1:], len(uid)]):
-                part = v[a:b]
-                sums.append(np.concatenate([((part.T * times[a:b]) @ part)[upper], total[a:b] @ part]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(uid[starts]), pa.array(np.add.reduceat(times, starts)), pa.array(sums, pa.list_(pa.float64()))],
-                ["uid", "n", "sums"])
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = []
-            for n, parts in zip(batch.column(1).to_pylist(), batch.column(2)):
-                sums = _rows_of(parts.values).sum(axis=0)
-                rank = int((np.sqrt(9 + 8 * len(sums)) - 3) / 2 + 0.5)  # len(sums) = rank * (rank + 3) / 2
-                left = np.zeros((rank, rank))
-                left[np.triu_indices(rank)] = sums[:-rank]
-                left = left + np.triu(left, 1).T + reg * n * np.eye(rank)
-                vectors.append(np.linalg.solve(left, sums[-rank:]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.list_(pa.float64())), batch.column(1)],
+            n, sums = batch.column(1).to_numpy(), _rows_of(batch.column(2))
+            rank = int((np.sqrt(9 + 8 * sums.shape[1]) - 3) / 2 + 0.5)  # a row has rank * (rank + 3) / 2 sums
+            row, column = np.triu_indices(rank)
+            left = np.zeros((len(n), rank, rank))
+            left[:, row, column] = left[:, column, row] = sums[:, :-rank]
+            left += reg * n[:, None, None] * np.eye(rank)
+            vectors = np.linalg.solve(left, sums[:, -rank:, None])[:, :, 0]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(vectors), pa.list_(pa.float64())), batch.column(1)],
                                              ["id", "features", "n"])
 
-    parts = (rows.sortWithinPartitions("uid").mapInArrow(add_up, "uid long, n long, sums array<double>")
-             .groupBy("uid").agg(F.sum("n").alias("n"), F.collect_list("sums").alias("parts")))
-    return parts.mapInArrow(solve, "id long, features array<double>, n long")
+    if movie_factors.count() > movie_block_size:
+        added = F.reduce(F.collect_list("sums"), F.array().cast("array<double>"),
+                         lambda all, part: F.zip_with(all, part, lambda a, b: F.coalesce(a, F.lit(0.0)) + b))
+        sums = sums.groupBy("uid").agg(F.sum("n").alias("n"), added.alias("sums"))
+    return sums.mapInArrow(solve, "id long, features array<double>, n long")

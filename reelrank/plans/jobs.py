@@ -104,8 +104,9 @@ def fold_in_users_job(ratings: DataFrame, events: DataFrame, movies: DataFrame,
     written, all others stay as they are.
     """
     rows = training_triples(ratings).unionByName(events.select("uid", "mid", "score"))
-    active = rows.join(events.select("uid").distinct(), "uid", "left_semi")
-    fitted = written(fold_in_users(active, movie_factors, reg).select("id", "features"), "fitted-users")
+    users = written(events.select("uid").distinct(), "active-users")
+    active = rows.join(users, "uid", "left_semi")
+    fitted = written(fold_in_users(active, movie_factors, reg, users.count()).select("id", "features"), "fitted-users")
     stored.put(fitted, f"fold-in-{uuid.uuid4().hex}")
     return factors.top_recs(fitted, factors.candidate_movies(movie_factors, movies), k)
 

@@ -32,6 +32,23 @@ def test_new_vectors_solve_the_least_squares_problem(spark):
         assert got[uid]["n"] == len(s) and np.allclose(got[uid]["features"], want)
 
 
+def test_new_vectors_are_the_same_from_several_blocks_of_movies(spark):
+    rng = np.random.default_rng(3)
+    factors = spark.createDataFrame([(m, rng.normal(size=4).tolist()) for m in range(50)], FACTORS_SCHEMA)
+    rows = [(u, int(m), float(m % 5)) for u in range(20) for m in rng.integers(0, 50, 30)]
+    triples = spark.createDataFrame(rows, "uid long, mid long, score double")
+    whole, parts = ({r["id"]: (r["n"], r["features"]) for r in fold_in_users(triples, factors, **size).collect()}
+                    for size in ({}, {"movie_block_size": 9}))
+    assert len(whole) == 20 and whole.keys() == parts.keys()
+    assert all(whole[u][0] == parts[u][0] == 30 and np.allclose(whole[u][1], parts[u][1]) for u in whole)
+
+
+def test_ratings_are_added_up_without_their_vectors(spark):
+    factors = spark.createDataFrame([(m, [1.0, float(m)]) for m in range(9)], FACTORS_SCHEMA)
+    triples = spark.createDataFrame([(1, 2, 3.0)], "uid long, mid long, score double")
+    assert "Join" not in fold_in_users(triples, factors)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fold_in_leaves_other_users_alone(spark, scratch):
     stored = KeyedTable(spark, f"{scratch}/users", "id")
     stored.put(spark.createDataFrame([(1, [9.0, 9.0]), (2, [8.0, 8.0])], FACTORS_SCHEMA), "trained", whole=True)
