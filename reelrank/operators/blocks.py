@@ -39,8 +39,9 @@ def _block_count(n: int, block_size: int) -> int:
     return max(1, -(-n // block_size))
 
 
-def _row_blocks(rows: DataFrame, n: int, block_size: int) -> int:
-    at_once = min(SPREAD, rows.sparkSession.sparkContext.defaultParallelism)
+def _row_blocks(side: DataFrame, n: int, block_size: int) -> int:
+    """Blocks for ``n`` rows; ``side`` only tells the session."""
+    at_once = min(SPREAD, side.sparkSession.sparkContext.defaultParallelism)
     return max(_block_count(n, block_size), min(at_once, _block_count(n, LEAST_ROWS)))
 
 
@@ -227,8 +228,7 @@ def block_sums(pairs: DataFrame, items: DataFrame, users: int, user_block_size:
     sum of ``times * v v'`` and then the sum of ``total * v``; ``n`` is the sum of ``times``.
     ``users`` is about how many users there are.  Pairs travel without vectors.
     """
-    at_once = min(SPREAD, items.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(_block_count(users, user_block_size), min(at_once, _block_count(users, LEAST_ROWS))), _block_count(items.count(), item_block_size)
+    blocks = _row_blocks(items, users, user_block_size), _block_count(items.count(), item_block_size)
     asked = pairs.select(F.col("uid").alias("row"), F.col("mid").alias("column"), F.col("total").cast("double").alias("value"),
                          F.array(F.col("times").cast("double")).alias("features"))
 

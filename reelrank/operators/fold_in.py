@@ -56,6 +56,6 @@ def fold_in_users(triples: DataFrame, movie_factors: DataFrame, reg: float = 0.0
 
     if movie_factors.count() > movie_block_size:
         added = F.reduce(F.collect_list("sums"), F.array().cast("array<double>"),
-                         lambda all, part: F.zip_with(all, part, lambda a, b: F.coalesce(a, F.lit(0.0)) + b))
+                         lambda total, part: F.zip_with(total, part, lambda a, b: F.coalesce(a, F.lit(0.0)) + b))
         sums = sums.groupBy("uid").agg(F.sum("n").alias("n"), added.alias("sums"))
     return sums.mapInArrow(solve, "id long, features array<double>, n long")
